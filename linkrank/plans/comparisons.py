@@ -15,6 +15,7 @@ from linkrank.functions.metrics import six_errors
 from linkrank.operators.layout import LinkGraph
 from linkrank.operators.pagerank import POWER, STATIC, iterate_ranks
 from linkrank.plans.crawl import STEPS, crawl_graph
+from linkrank.plans.sql_text import compare_sql, gap_by_step_sql, ranks_sql
 from linkrank.sources.text_io import read_pair_lines, write_pair_lines
 
 
@@ -73,3 +74,11 @@ def write_report(spark: SparkSession, folder: str, out: str | None = None) -> Da
     """The power-against-static comparison written as a text report that never overwrites."""
     out = out or storage.new_run_folder(spark, "report")
     return write_report_to(compare_methods(spark, folder), out)
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------------
+
+COMPARE_METHODS_SQL = compare_sql()
+WRITE_REPORT_SQL = COMPARE_METHODS_SQL
+WRITE_RANKS_SQL = ranks_sql("power")
+STATIC_VS_POWER_GAP_BY_STEP_SQL = gap_by_step_sql()

@@ -17,6 +17,7 @@ from linkrank.operators import graph as g
 from linkrank.operators.dynamic import pagerank_until_tolerance
 from linkrank.operators.layout import LinkGraph
 from linkrank.operators.pagerank import DAMPING, POWER, STATIC, iterate_ranks
+from linkrank.plans import sql_text as _sql
 from linkrank.sources.tables import crawl_edges, load, registry_ids
 
 STEPS = 10
@@ -202,3 +203,79 @@ def power_ranks_resumable(spark: SparkSession, folder: str) -> DataFrame:
     files = sorted(load(spark, folder, "links").inputFiles())
     key = hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
     return power_ranks_resumable_job(spark, folder, f"{storage.scratch_root(spark)}/linkrank/resumable-{key}")
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------------
+
+
+VERTICES_SQL = f"SELECT src AS id FROM ({_sql.CRAWL_EDGES}) UNION SELECT dst FROM ({_sql.CRAWL_EDGES})"
+VERTEX_COUNT_SQL = f"SELECT count(*)::BIGINT AS n FROM ({VERTICES_SQL})"
+OUT_DEGREES_SQL = f"SELECT src AS id, count(*)::BIGINT AS out_degree FROM ({_sql.CRAWL_EDGES}) GROUP BY src"
+IN_DEGREES_SQL = f"SELECT dst AS id, count(*)::BIGINT AS in_degree FROM ({_sql.CRAWL_EDGES}) GROUP BY dst"
+DANGLING_VERTICES_SQL = f"SELECT id FROM ({VERTICES_SQL}) WHERE id NOT IN (SELECT src FROM links WHERE dst IS NOT NULL)"
+TRANSITION_MATRIX_SQL = f"""
+SELECT e.src, e.dst, 1.0::DOUBLE / d.d AS weight
+FROM ({_sql.CRAWL_EDGES}) e JOIN (SELECT src, count(*) AS d FROM ({_sql.CRAWL_EDGES}) GROUP BY src) d ON e.src = d.src
+"""
+OUT_NEIGHBORS_SQL = f"""
+SELECT v.id, coalesce(n.neighbors, []::BIGINT[]) AS neighbors
+FROM ({VERTICES_SQL}) v
+LEFT JOIN (SELECT src, list(dst ORDER BY dst) AS neighbors FROM ({_sql.CRAWL_EDGES}) GROUP BY src) n ON v.id = n.src
+"""
+DEGREE_TABLE_SQL = f"""
+SELECT id, bool_or(reg) AS registered, sum(o)::BIGINT AS out_degree, sum(i)::BIGINT AS in_degree FROM (
+  SELECT src AS id, false AS reg, 1 AS o, 0 AS i FROM ({_sql.CRAWL_EDGES})
+  UNION ALL SELECT dst, false, 0, 1 FROM ({_sql.CRAWL_EDGES})
+  UNION ALL SELECT vertex_id, true, 0, 0 FROM vertex_info
+) GROUP BY id
+"""
+BUILD_GRAPH_SQL = DEGREE_TABLE_SQL
+GRAPH_SUMMARY_SQL = f"""
+WITH e AS ({_sql.CRAWL_EDGES}),
+per AS (SELECT id, sum(o) AS o, sum(i) AS i FROM (
+  SELECT src AS id, 1 AS o, 0 AS i FROM e UNION ALL SELECT dst, 0, 1 FROM e) GROUP BY id)
+SELECT (SELECT count(*) FROM per)::BIGINT AS vertices,
+       (SELECT count(*) FROM e)::BIGINT AS edges,
+       (SELECT count(*) FROM per WHERE o = 0)::BIGINT AS dangling,
+       (SELECT count(*) FROM per WHERE i = 0)::BIGINT AS no_in_edge,
+       (SELECT count(*) FROM e WHERE src = dst)::BIGINT AS self_loops,
+       ((SELECT count(*) FROM e) - (SELECT count(*) FROM (SELECT DISTINCT src, dst FROM e)))::BIGINT AS duplicate_rows,
+       coalesce((SELECT max(o) FROM per), 0)::BIGINT AS max_out_degree,
+       coalesce((SELECT max(i) FROM per), 0)::BIGINT AS max_in_degree,
+       (SELECT count(*) FROM links WHERE dst IS NULL)::BIGINT AS null_dst_rows
+"""
+DEGREE_DISTRIBUTION_SQL = f"""
+WITH e AS ({_sql.CRAWL_EDGES}),
+per AS (SELECT id, sum(o) AS o, sum(i) AS i FROM (
+  SELECT src AS id, 1 AS o, 0 AS i FROM e UNION ALL SELECT dst, 0, 1 FROM e) GROUP BY id)
+SELECT 'out' AS direction, o::BIGINT AS degree, count(*)::BIGINT AS vertices FROM per GROUP BY o
+UNION ALL
+SELECT 'in', i::BIGINT, count(*)::BIGINT FROM per GROUP BY i
+"""
+ISOLATED_VERTICES_SQL = f"""
+SELECT vertex_id AS id, url FROM vertex_info WHERE vertex_id NOT IN ({VERTICES_SQL})
+"""
+UNREGISTERED_ENDPOINTS_SQL = f"""
+SELECT id, out_degree, in_degree FROM ({DEGREE_TABLE_SQL}) WHERE NOT registered
+"""
+TOP_IN_DEGREE_VERTICES_SQL = f"""
+SELECT row_number() OVER (ORDER BY t.in_degree DESC, t.id)::INTEGER AS position, t.id, t.in_degree, r.url
+FROM (SELECT * FROM ({IN_DEGREES_SQL}) ORDER BY in_degree DESC, id LIMIT 100) t
+LEFT JOIN vertex_info r ON r.vertex_id = t.id
+"""
+PAGERANK_POWER_SQL = _sql.ranks_sql("power")
+PAGERANK_POWER_PROBABILITY_SQL = _sql.ranks_sql("power", scale="probability")
+PAGERANK_STATIC_SQL = _sql.ranks_sql("static")
+PAGERANK_POWER_ALL_VERTICES_SQL = _sql.ranks_sql("power", extra_vertices=_sql.REGISTRY_IDS)
+REGISTRY_GRAPH_STATIC_RANKS_SQL = _sql.ranks_sql("static", extra_vertices=_sql.REGISTRY_IDS)
+POWER_ITERATION_TRACE_SQL = _sql.trace_sql()
+PAGERANK_CONVERGED_SQL = _sql.converged_sql()
+TOP_RANKED_VERTICES_SQL = f"""
+SELECT row_number() OVER (ORDER BY t.value DESC, t.id)::INTEGER AS position, t.id, t.value, r.url
+FROM (SELECT * FROM ({PAGERANK_POWER_SQL}) ORDER BY value DESC, id LIMIT 100) t
+LEFT JOIN vertex_info r ON r.vertex_id = t.id
+"""
+RANK_MASS_BY_HOST_SQL = f"""
+SELECT r.host, count(*)::BIGINT AS vertices, sum(p.value) AS rank_sum
+FROM ({PAGERANK_POWER_SQL}) p LEFT JOIN vertex_info r ON r.vertex_id = p.id GROUP BY r.host
+"""

@@ -59,3 +59,19 @@ def labeled_graph_ranks(spark: SparkSession, folder: str, out: str | None = None
     graph = LinkGraph.build(edges.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst")))
     ranks = iterate_ranks(graph, STATIC, steps=STEPS).ranks
     return dictionary.join(ranks, "id").select("label", "id", "value")
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------------
+
+LABEL_TEXT_QUARANTINE_SQL = r"""
+SELECT source_file, line_no, line, reason FROM (
+  SELECT source_file, line_no, line,
+         CASE WHEN len(fields) < 2 THEN 'one label only'
+              WHEN regexp_replace(fields[1], '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') = '' THEN 'empty source label'
+              WHEN regexp_replace(fields[2], '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') = '' THEN 'empty target label'
+         END AS reason,
+         regexp_replace(line, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') = '' OR starts_with(line, '#') AS skipped
+  FROM (SELECT source_file, line_no, any_value(line) AS line, string_split(any_value(line), chr(9)) AS fields
+        FROM label_text GROUP BY source_file, line_no)
+) WHERE NOT skipped AND reason IS NOT NULL
+"""

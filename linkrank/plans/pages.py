@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.functions.hashing import label_id
 from linkrank.operators.layout import LinkGraph
 from linkrank.operators.pagerank import POWER, iterate_ranks
+from linkrank.plans.sql_text import HREF_EDGES, ranks_sql
 from linkrank.sources.label_lines import assert_no_collisions
 from linkrank.sources.markup import href_edges
 from linkrank.sources.tables import load
-from linkrank.functions.hashing import label_id
 
 STEPS = 10
 
@@ -28,3 +29,10 @@ def page_href_ranks(spark: SparkSession, folder: str) -> DataFrame:
     graph = LinkGraph.build(numbered.select("src", "dst"))
     ranks = iterate_ranks(graph, POWER, steps=STEPS).ranks
     return addresses.join(ranks, "id").select("address", "value")
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------------
+
+PAGE_HREF_RANKS_SQL = (
+    "SELECT id AS address, value FROM (" + ranks_sql("power", edges=HREF_EDGES) + ")"
+)

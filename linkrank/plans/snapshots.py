@@ -13,6 +13,7 @@ from linkrank.functions import metrics, vectors
 from linkrank.operators.graph import top_by
 from linkrank.operators.pagerank import DAMPING, pagerank_step as damped_step
 from linkrank.plans.crawl import crawl_graph
+from linkrank.plans.sql_text import ranks_sql, six_errors_sql
 from linkrank.sources.tables import DECEMBER, NOVEMBER, crawl_edges, load, snapshot_entries, snapshot_vector
 
 BY_DATE = ["as_of"]
@@ -128,3 +129,86 @@ def power_vs_snapshot_errors(spark: SparkSession, folder: str) -> DataFrame:
     from linkrank.plans.crawl import pagerank_power
 
     return metrics.six_errors(pagerank_power(spark, folder), _vector(spark, folder, DECEMBER))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------------
+
+ENTRIES_SQL = "SELECT DISTINCT as_of, vertex_id AS id, score AS value FROM rank_snapshots WHERE score IS NOT NULL"
+NOVEMBER_SQL = f"SELECT id, value FROM ({ENTRIES_SQL}) WHERE as_of = DATE '{NOVEMBER.isoformat()}'"
+DECEMBER_SQL = f"SELECT id, value FROM ({ENTRIES_SQL}) WHERE as_of = DATE '{DECEMBER.isoformat()}'"
+
+VECTOR_SCALE_SQL = f"SELECT as_of, id, 0.85::DOUBLE * value AS value FROM ({ENTRIES_SQL})"
+VECTOR_ADD_SQL = f"""
+SELECT coalesce(x.id, y.id) AS id, coalesce(x.value, 0) + coalesce(y.value, 0) AS value
+FROM ({NOVEMBER_SQL}) x FULL OUTER JOIN ({DECEMBER_SQL}) y ON x.id = y.id
+"""
+VECTOR_MATRIX_MULTIPLY_SQL = f"""
+SELECT l.dst AS id, sum(x.value * l.weight) AS value
+FROM ({DECEMBER_SQL}) x JOIN links l ON l.src = x.id
+WHERE l.dst IS NOT NULL AND l.weight IS NOT NULL GROUP BY l.dst
+"""
+L2_NORM_SQL = f"SELECT as_of, sqrt(coalesce(sum(value * value), 0)) AS value FROM ({ENTRIES_SQL}) GROUP BY as_of"
+INF_NORM_SQL = f"SELECT as_of, coalesce(max(abs(value)), 0) AS value FROM ({ENTRIES_SQL}) GROUP BY as_of"
+INF_NORM_SIGNED_SQL = f"SELECT as_of, coalesce(max(value), 0) AS value FROM ({ENTRIES_SQL}) GROUP BY as_of"
+L2_DISTANCE_SQL = f"""
+SELECT sqrt(coalesce(sum((coalesce(x.value, 0) - coalesce(y.value, 0)) ^ 2), 0)) AS value
+FROM ({NOVEMBER_SQL}) x FULL OUTER JOIN ({DECEMBER_SQL}) y ON x.id = y.id
+"""
+INF_DISTANCE_SQL = f"""
+SELECT coalesce(max(abs(coalesce(x.value, 0) - coalesce(y.value, 0))), 0) AS value
+FROM ({NOVEMBER_SQL}) x FULL OUTER JOIN ({DECEMBER_SQL}) y ON x.id = y.id
+"""
+VECTOR_NORMALIZE_SQL = f"""
+SELECT e.as_of, e.id, CASE WHEN t.total <> 0 THEN e.value / t.total END AS value
+FROM ({ENTRIES_SQL}) e JOIN (SELECT as_of, sum(value) AS total FROM ({ENTRIES_SQL}) GROUP BY as_of) t ON e.as_of = t.as_of
+"""
+_VERTEX_SQL = "SELECT src AS id FROM links WHERE dst IS NOT NULL UNION SELECT dst FROM links WHERE dst IS NOT NULL"
+_DANGLING_SQL = f"SELECT id FROM ({_VERTEX_SQL}) WHERE id NOT IN (SELECT src FROM links WHERE dst IS NOT NULL)"
+DANGLING_MASS_SQL = f"""
+SELECT coalesce(sum(x.value), 0) AS value FROM ({DECEMBER_SQL}) x WHERE x.id IN ({_DANGLING_SQL})
+"""
+PAGERANK_STEP_SQL = f"""
+WITH e AS (SELECT src, dst FROM links WHERE dst IS NOT NULL),
+deg AS (SELECT src, count(*) AS d FROM e GROUP BY src),
+v AS (SELECT ids.id, coalesce(deg.d, 0) AS d FROM ({_VERTEX_SQL}) ids LEFT JOIN deg ON ids.id = deg.src),
+raw AS (SELECT v.id, coalesce(x.value, 0) AS value FROM v LEFT JOIN ({DECEMBER_SQL}) x ON x.id = v.id),
+x AS (SELECT id, CASE WHEN (SELECT sum(value) FROM raw) <> 0 THEN value / (SELECT sum(value) FROM raw) ELSE 0 END AS value FROM raw),
+dm AS (SELECT coalesce(sum(x.value), 0) AS dm FROM x JOIN v ON x.id = v.id WHERE v.d = 0),
+inflow AS (SELECT e.dst, sum(x.value / deg.d) AS s FROM e JOIN deg ON e.src = deg.src JOIN x ON x.id = e.src GROUP BY e.dst)
+SELECT v.id, 0.85::DOUBLE * coalesce(inflow.s, 0) + (0.85::DOUBLE * (SELECT dm FROM dm) + 1 - 0.85::DOUBLE) / (SELECT count(*) FROM v) AS value
+FROM v LEFT JOIN inflow ON inflow.dst = v.id
+"""
+COMPARE_RANKS_SQL = six_errors_sql(NOVEMBER_SQL, DECEMBER_SQL)
+SNAPSHOT_DRIFT_SERIES_SQL = f"""
+WITH dates AS (SELECT as_of AS from_as_of, lead(as_of) OVER (ORDER BY as_of) AS to_as_of
+               FROM (SELECT DISTINCT as_of FROM ({ENTRIES_SQL}))),
+pairs AS (SELECT * FROM dates WHERE to_as_of IS NOT NULL),
+j AS (
+  SELECT coalesce(a.from_as_of, b.from_as_of) AS from_as_of, coalesce(a.to_as_of, b.to_as_of) AS to_as_of,
+         a.value AS a, b.value AS b, coalesce(a.value, 0) - coalesce(b.value, 0) AS d
+  FROM (SELECT p.from_as_of, p.to_as_of, e.id, e.value FROM pairs p JOIN ({ENTRIES_SQL}) e ON e.as_of = p.from_as_of) a
+  FULL OUTER JOIN
+       (SELECT p.from_as_of, p.to_as_of, e.id, e.value FROM pairs p JOIN ({ENTRIES_SQL}) e ON e.as_of = p.to_as_of) b
+  ON a.from_as_of = b.from_as_of AND a.to_as_of = b.to_as_of AND a.id = b.id),
+agg AS (
+  SELECT from_as_of, to_as_of, coalesce(max(abs(d)), 0) AS inf_e, sqrt(coalesce(sum(d * d), 0)) AS l2_e,
+         coalesce(max(abs(a)), 0) AS a_inf, sqrt(coalesce(sum(a * a), 0)) AS a_l2,
+         coalesce(max(abs(b)), 0) AS b_inf, sqrt(coalesce(sum(b * b), 0)) AS b_l2
+  FROM j GROUP BY from_as_of, to_as_of)
+SELECT from_as_of, to_as_of, metric, value FROM agg CROSS JOIN LATERAL (VALUES
+  ('Infinity Error', inf_e),
+  ('Euclidean Error', l2_e),
+  ('Infinity Error Relative to Matrix', CASE WHEN a_inf <> 0 THEN inf_e / a_inf END),
+  ('Euclidean Error Relative to Matrix', CASE WHEN a_l2 <> 0 THEN l2_e / a_l2 END),
+  ('Infinity Error Relative to Graph', CASE WHEN b_inf <> 0 THEN inf_e / b_inf END),
+  ('Euclidean Error Relative to Graph', CASE WHEN b_l2 <> 0 THEN l2_e / b_l2 END)
+) t(metric, value)
+"""
+SNAPSHOT_RANK_CHANGES_SQL = f"""
+SELECT row_number() OVER (ORDER BY abs(change) DESC, id)::INTEGER AS position, id, old_score, new_score, change FROM (
+  SELECT coalesce(x.id, y.id) AS id, x.value AS old_score, y.value AS new_score,
+         coalesce(y.value, 0) - coalesce(x.value, 0) AS change
+  FROM ({NOVEMBER_SQL}) x FULL OUTER JOIN ({DECEMBER_SQL}) y ON x.id = y.id
+) ORDER BY abs(change) DESC, id LIMIT 100
+"""
+POWER_VS_SNAPSHOT_ERRORS_SQL = six_errors_sql(ranks_sql("power"), DECEMBER_SQL)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from linkrank import storage
+from linkrank.plans.sql_text import EDGE_LINE_KINDS
 from linkrank.sources import edge_lines
 from linkrank.streaming.update_log import read_appended, read_latest, write_batch
 
@@ -162,3 +163,16 @@ def stream_daily_link_counts(spark: SparkSession, folder: str, out: str | None =
     out = out or storage.new_run_folder(spark, "stream-daily")
     maintain_daily_link_counts(spark, arriving(spark, folder, "links"), out)
     return current_daily_link_counts(spark, out)
+
+
+# --- reference SQL (DuckDB): the stream's final tables equal these batch queries ---------------
+
+STREAM_OUT_DEGREES_SQL = "SELECT src AS id, count(*)::BIGINT AS out_degree FROM links WHERE dst IS NOT NULL GROUP BY src"
+STREAM_DAILY_LINK_COUNTS_SQL = """
+SELECT CAST(crawled_at AT TIME ZONE 'UTC' AS DATE) AS day,
+       count(dst)::BIGINT AS edge_rows,
+       count(*) FILTER (WHERE dst IS NULL)::BIGINT AS null_dst_rows,
+       count(DISTINCT src) FILTER (WHERE dst IS NOT NULL)::BIGINT AS sources
+FROM links GROUP BY 1
+"""
+STREAM_EDGE_TEXT_INGEST_SQL = f"SELECT source_file, line_no, src, dst FROM ({EDGE_LINE_KINDS}) WHERE kind = 'edge'"
