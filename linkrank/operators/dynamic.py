@@ -52,10 +52,9 @@ def pagerank_until_tolerance(
             F.when(got, F.lit(damping) * F.col("inflow")).otherwise(F.col("value")).alias("value"),
             got.alias("active"),
         )
-        seen = store.write(frame, rounds, {"active": F.count(F.when(F.col("active"), 1)), "total": F.sum("rank")})
+        state, seen = store.save(frame, rounds, {"active": F.count(F.when(F.col("active"), 1)), "total": F.sum("rank")})
         if rounds > 1:
             store.discard(rounds - 1)
-        state = store.read(rounds)
         total = float(seen["total"])
         if not seen["active"]:
             break

@@ -56,7 +56,10 @@ class LinkGraph:
         """
         spark = edges.sparkSession
         nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        raw_pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
+        # Read and collapse the input once; every table below is derived from these pairs.
+        raw_pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
         per_src = raw_pairs.groupBy("src").agg(
             F.sum("mult").alias("out_degree"), F.count(F.lit(1)).alias("targets")
         )
@@ -94,6 +97,7 @@ class LinkGraph:
             F.coalesce(F.sum("out_degree"), F.lit(0)).alias("edges"),
         ).first()
         pairs.count()
+        raw_pairs.unpersist()
         return cls(vertices, pairs, int(totals["n"]), int(totals["dangling"]), int(totals["edges"]), split)
 
     def release(self) -> None:

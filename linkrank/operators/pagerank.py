@@ -148,7 +148,7 @@ def iterate_ranks(
     spark = graph.vertices.sparkSession
     n = graph.n
     folder = folder or storage.new_run_folder(spark, f"{method}-ranks")
-    store = StepStore(spark, folder, keep=resume or keep_steps)
+    store = StepStore(spark, folder, durable=resume)
     track_change = track_change or tolerance is not None
 
     if n == 0:
@@ -201,7 +201,7 @@ def iterate_ranks(
             change = F.col("value") - F.col("old_value")
             metrics["max_change"] = F.max(F.abs(change))
             metrics["l2_change"] = F.sqrt(F.sum(change * change))
-        observed = store.write(frame, step, metrics, columns=STATE_COLUMNS)
+        state_next, observed = store.save(frame, step, metrics, STATE_COLUMNS)
         if track_change:
             to_n = n if method == POWER else 1.0
             trace.append(
@@ -215,11 +215,11 @@ def iterate_ranks(
             )
             if tolerance is not None and float(observed["max_change"]) * to_n < tolerance:
                 converged = True
-        if step > 1:
+        if step > 1 and not keep_steps:
             store.discard(step - 1)
         dangling, total = float(observed["dangling"]), float(observed["total"])
         totals[step] = total
-        state = store.read(step)
+        state = state_next
 
     if tolerance is not None and not converged:
         raise RuntimeError(f"no convergence to tolerance {tolerance} within {steps} steps")

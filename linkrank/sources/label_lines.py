@@ -24,24 +24,28 @@ def classify_label_lines(label_text: DataFrame) -> DataFrame:
     TAB-separated fields or an empty label is bad. Labels are kept exactly otherwise: case and
     Unicode form are not normalised.
     """
-    lines = label_text.select(*LINE_KEY, "line").dropDuplicates(LINE_KEY)
-    fields = F.split(F.col("line"), "\t")
-    src_label = strip_space(F.get(fields, 0))
-    dst_label = strip_space(F.get(fields, 1))
+    # Rows that share a position are exact copies: a hash aggregate over all columns drops them.
+    lines = label_text.select(*LINE_KEY, "line").distinct()
+    staged = (
+        lines.withColumn("_fields", F.split(F.col("line"), "\t"))
+        .withColumn("_src", strip_space(F.get(F.col("_fields"), 0)))
+        .withColumn("_dst", strip_space(F.get(F.col("_fields"), 1)))
+    )
     skipped = (strip_space(F.col("line")) == "") | F.col("line").startswith("#")
     reason = (
-        F.when(F.size(fields) < 2, F.lit("one label only"))
-        .when(src_label == "", F.lit("empty source label"))
-        .when(dst_label == "", F.lit("empty target label"))
+        F.when(F.size("_fields") < 2, F.lit("one label only"))
+        .when(F.col("_src") == "", F.lit("empty source label"))
+        .when(F.col("_dst") == "", F.lit("empty target label"))
     )
     kind = F.when(skipped, F.lit("skipped")).when(reason.isNotNull(), F.lit("bad")).otherwise(F.lit("edge"))
-    return lines.select(
+    with_kind = staged.withColumn("kind", kind).withColumn("_reason", reason)
+    return with_kind.select(
         *LINE_KEY,
         "line",
-        kind.alias("kind"),
-        F.when(kind == "edge", src_label).alias("src_label"),
-        F.when(kind == "edge", dst_label).alias("dst_label"),
-        F.when(kind == "bad", reason).alias("reason"),
+        "kind",
+        F.when(F.col("kind") == "edge", F.col("_src")).alias("src_label"),
+        F.when(F.col("kind") == "edge", F.col("_dst")).alias("dst_label"),
+        F.when(F.col("kind") == "bad", F.col("_reason")).alias("reason"),
     )
 
 
