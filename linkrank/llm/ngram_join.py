@@ -160,13 +160,16 @@ def join_similar(
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = SizeClasses(percent)
+        seen = set()  # equal sets in one task stand for each other, so only the first is dealt out
         for batch in batches:
             sizes, sums, checks, groups = [], [], [], []
             for grams in ngram_sets(batch.column("text"), words):
                 sizes.append(len(grams))
                 sums.append(np.add.reduce(mix(grams)))
                 checks.append(np.add.reduce(mix(grams ^ np.uint64(0x5851F42D4C957F2D))))
-                groups.append(group_hashes(grams, classes) if len(grams) else grams)
+                key = (int(sums[-1]), int(checks[-1]))
+                groups.append(group_hashes(grams, classes) if len(grams) and key not in seen else grams[:0])
+                seen.add(key)
             edges = np.concatenate([[0], np.cumsum([len(group) for group in groups])]).astype(np.int32)
             values = np.concatenate(groups) if groups else np.zeros(0, np.uint64)
             yield pa.RecordBatch.from_arrays(
@@ -183,23 +186,20 @@ def join_similar(
     rows = docs.select(F.col(f"`{id_column}`").cast("bigint").alias("id"), text_or_empty(text_column).alias("text"))
     signed = stored(rows.mapInArrow(sign, SIGNED), "ngram-groups")
 
-    # Equal sets are one node from here on, named by the smallest id.
+    # Whether their groups were dealt out or not, equal sets are linked to the smallest id.
     same = ["size", "set_sum", "set_check"]
-    usable = signed.filter("size > 0 AND id IS NOT NULL")
+    usable = signed.filter("size > 0 AND id IS NOT NULL").select("id", *same)
     repeated = stored(
-        usable.groupBy(*same).agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last").drop("last"),
+        usable.groupBy(*same).agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last"),
         "equal-sets",
     )
-    named = usable.join(repeated, same, "left").withColumn("node", F.coalesce("first", "id"))
+    equal = usable.join(repeated, same).select("id", F.col("first").alias("other"))
 
-    members = named.filter("id = node").select("id", F.explode("groups").alias("group"))
+    members = signed.filter("id IS NOT NULL").select("id", F.explode("groups").alias("group"))
     upto = Window.partitionBy("group").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
-    candidates = connected(members.withColumn("first", F.min("id").over(upto)), "id", "first")
-    linked_nodes = connected(_search(rows, signed, stored(candidates, "candidates"), words, percent), "id", "other")
-
-    aliases = named.filter("id != node").select("id", F.col("node").alias("other"))
-    components = stored(linked_nodes.select("id", F.col("component").alias("other")).union(aliases), "ngram-links")
-    components = stored(connected(components, "id", "other"), "ngram-components")
+    candidates = stored(connected(members.withColumn("first", F.min("id").over(upto)), "id", "first"), "candidates")
+    similar = _search(rows, signed, candidates, words, percent)
+    components = stored(connected(similar.union(equal), "id", "other"), "ngram-components")
     return signed.join(components, "id", "left").select(
         "id", F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
     )
