@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.llm.shared import row_key, spare_name, stored, text_or_empty
+from linkrank.llm.shared import by_sorting, row_key, spare_name, stored, text_or_empty
 
 MIN_WORDS = 50
 _DOCUMENT = ["id", "text_hash"]
@@ -120,7 +120,7 @@ def remove_repeated_runs(
     removed = F.aggregate(found, F.lit(0), lambda total, run: total + run["high"] - run["low"] + 1)
     return (
         docs.withColumn(key, row_key(id_column, text_column))
-        .join(runs, key, "left")
+        .join(by_sorting(runs), key, "left")
         .withColumn(
             text_column,
             F.when(F.col(found).isNull(), F.col(f"`{text_column}`")).otherwise(F.array_join(kept, "\n")),

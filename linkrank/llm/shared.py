@@ -20,6 +20,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def by_sorting(df: DataFrame) -> DataFrame:
+    """Mark the smaller side of a join with whole texts, whose size follows the corpus.
+
+    The join then has one plan at every size, rather than a broadcast that only small corpora fit.
+    """
+    return df.hint("merge")
+
+
 def spare_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores appended until no column of ``df`` has it."""
     taken = {column.lower() for column in df.columns}
