@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.llm.components import connected
-from linkrank.llm.shared import stored, text_or_empty
+from linkrank.llm.shared import by_sorting, stored, text_or_empty
 from linkrank.llm.words import FOLDED_CODES, IN_WORD, chunks, hashes, mix, runs, windows
 
 WORDS = 5
@@ -232,7 +232,7 @@ def _search(rows: DataFrame, signed: DataFrame, candidates: DataFrame, words: in
         return pd.DataFrame({"id": ids, "other": ids[label]})
 
     return (
-        rows.join(dealt, "id")
+        rows.join(by_sorting(dealt), "id")
         .select("id", "text", "component", F.explode(pair).alias("pair"))
         .groupBy("component", "pair")
         .applyInPandas(search, "id bigint, other bigint")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.shared import row_key, spare_name, stored, text_or_empty
+from linkrank.llm.shared import by_sorting, row_key, spare_name, stored, text_or_empty
 from linkrank.llm.words import (
     BYTE_CODES,
     FOLDED_CODES,
@@ -182,4 +182,4 @@ def clean(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
         F.array_join(F.filter(lines, lambda line, at: ~F.array_contains(boilerplate, at)), "\n")
     )
     keyed = docs.withColumn(key, row_key(id_column, text_column))
-    return keyed.join(verdicts, key).withColumn(text_column, cleaned).select(*[f"`{c}`" for c in docs.columns])
+    return keyed.join(by_sorting(verdicts), key).withColumn(text_column, cleaned).select(*[f"`{c}`" for c in docs.columns])
