@@ -20,7 +20,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.llm.components import connected
@@ -32,7 +32,10 @@ PERCENT = 80
 GROUPS = 64  # dimensions of a point
 FANOUT = 16  # children of a tree node
 SLICE = 1_000_000  # n-grams of candidates searched in one task, twice
-SIGNED = "id bigint, size bigint, set_sum bigint, set_check bigint, groups array<bigint>"
+POINTS = 4096  # points searched in one task, twice
+SIGNED = (
+    "id bigint, size bigint, size_range int, set_sum bigint, set_check bigint, counts binary, groups array<bigint>"
+)
 
 
 def ngram_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -98,16 +101,17 @@ def enough(common: np.ndarray | int, left: int, right: np.ndarray | int, percent
     return common * (100 + percent) >= percent * (left + right)
 
 
+def group_counts(grams: np.ndarray) -> np.ndarray:
+    """The point of a set: how many of its n-grams fall into each group."""
+    shift = np.uint64(64 - (GROUPS - 1).bit_length())
+    return np.bincount((grams >> shift).astype(np.int64), minlength=GROUPS).astype("<i4")
+
+
 class CountTree:
     """R-tree over group counts; every level packs FANOUT neighbours of the level below."""
 
-    def __init__(self, sets: list[np.ndarray]):
-        shift = np.uint64(64 - (GROUPS - 1).bit_length())
-        self.counts = np.array(
-            [np.bincount((grams >> shift).astype(np.int64), minlength=GROUPS) for grams in sets]
-        )
-        self.sizes = np.array([len(grams) for grams in sets])
-        self.levels = [(self.counts, self.sizes)]
+    def __init__(self, counts: np.ndarray):
+        self.levels = [(counts, counts.sum(axis=1))]
         while len(self.levels[-1][0]) > FANOUT:
             tops, least = self.levels[-1]
             cuts = np.arange(0, len(tops), FANOUT)
@@ -115,11 +119,12 @@ class CountTree:
 
     def search(self, point: int, percent: int) -> np.ndarray:
         """Points after ``point`` whose overlap bound allows the similarity."""
-        counts, size = self.counts[point], self.sizes[point]
+        counts, size = self.levels[0][0][point], self.levels[0][1][point]
         nodes = np.arange(len(self.levels[-1][0]))
         for depth in range(len(self.levels) - 1, -1, -1):
             tops, least = self.levels[depth]
             nodes = nodes[(nodes + 1) * FANOUT**depth > point + 1]
+            nodes = nodes[enough(size, size, least[nodes], percent)]
             bound = np.minimum(tops[nodes], counts).sum(axis=1)
             nodes = nodes[enough(bound, size, least[nodes], percent)]
             if depth:
@@ -128,18 +133,23 @@ class CountTree:
         return nodes
 
 
-def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set, the first set it is connected to by links; sets should be ordered by size."""
-    tree = CountTree(sets)
-    label = np.arange(len(sets))
-    for point, grams in enumerate(sets):
-        for other in tree.search(point, percent):
-            if label[other] == label[point]:
-                continue  # already connected, so this link changes nothing
-            common = len(np.intersect1d(grams, sets[other], assume_unique=True))
-            if enough(common, len(grams), len(sets[other]), percent):
-                low, high = sorted((label[point], label[other]))
-                label[label == high] = low
+def linked(counts: np.ndarray, percent: int, sets: list[np.ndarray] | None = None) -> np.ndarray:
+    """For each point, the first one it is connected to; points should be ordered by size.
+
+    Pairs that the tree lets pass are compared exactly when the ``sets`` are given.
+    """
+    tree = CountTree(counts)
+    label = np.arange(len(counts))
+    for point in range(len(counts)):
+        others = tree.search(point, percent)
+        while len(others := others[label[others] != label[point]]):  # connected ones change nothing
+            other, others = others[0], others[1:]
+            if sets:
+                common = len(np.intersect1d(sets[point], sets[other], assume_unique=True))
+                if not enough(common, len(sets[point]), len(sets[other]), percent):
+                    continue
+            low, high = sorted((label[point], label[other]))
+            label[label == high] = low
     return label
 
 
@@ -162,9 +172,11 @@ def join_similar(
         classes = SizeClasses(percent)
         seen = set()  # equal sets in one task stand for each other, so only the first is dealt out
         for batch in batches:
-            sizes, sums, checks, groups = [], [], [], []
+            sizes, ranges, sums, checks, counts, groups = [], [], [], [], [], []
             for grams in ngram_sets(batch.column("text"), words):
                 sizes.append(len(grams))
+                ranges.append(classes.of(len(grams)))
+                counts.append(group_counts(grams).tobytes())
                 sums.append(np.add.reduce(mix(grams)))
                 checks.append(np.add.reduce(mix(grams ^ np.uint64(0x5851F42D4C957F2D))))
                 key = (int(sums[-1]), int(checks[-1]))
@@ -176,11 +188,13 @@ def join_similar(
                 [
                     batch.column("id"),
                     pa.array(sizes, pa.int64()),
+                    pa.array(ranges, pa.int32()),
                     pa.array(np.array(sums, np.uint64).view(np.int64)),
                     pa.array(np.array(checks, np.uint64).view(np.int64)),
+                    pa.array(counts, pa.binary()),
                     pa.ListArray.from_arrays(edges, values.view(np.int64)),
                 ],
-                ["id", "size", "set_sum", "set_check", "groups"],
+                ["id", "size", "size_range", "set_sum", "set_check", "counts", "groups"],
             )
 
     rows = docs.select(F.col(f"`{id_column}`").cast("bigint").alias("id"), text_or_empty(text_column).alias("text"))
@@ -198,6 +212,7 @@ def join_similar(
     members = signed.filter("id IS NOT NULL").select("id", F.explode("groups").alias("group"))
     upto = Window.partitionBy("group").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
     candidates = stored(connected(members.withColumn("first", F.min("id").over(upto)), "id", "first"), "candidates")
+    candidates = _split_by_points(signed, candidates, percent)
     similar = _search(rows, signed, candidates, words, percent)
     components = stored(connected(similar.union(equal), "id", "other"), "ngram-components")
     return signed.join(components, "id", "left").select(
@@ -205,6 +220,46 @@ def join_similar(
     )
 
 
+def _in_slices(frame: DataFrame, group: list[str], slices: Column) -> DataFrame:
+    """Copies of each row for every ``pair`` of slices of its group that its own slice is in."""
+    numbers = frame.groupBy(*group).agg(slices.cast("int").alias("slices"))
+    own = F.pmod(F.xxhash64("id"), F.col("slices")).cast("int")
+    pair = F.transform(
+        F.sequence(F.lit(0), F.col("slices") - 1),
+        lambda other: F.struct(F.least("slice", other).alias("left"), F.greatest("slice", other).alias("right")),
+    )
+    return frame.join(numbers, group).withColumn("slice", own).withColumn("pair", F.explode(pair)).drop("slices", "slice")
+
+
+def _split_by_points(signed: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
+    """Cut large sets of candidates down to those that the count bound still connects.
+
+    Documents that share a common passage can join into one large set. Their points are small, so
+    they are searched without the texts, per range of sizes, before any text is read.
+    """
+    points = candidates.join(signed.select("id", "size", "size_range", "counts"), "id")
+    totals = stored(points.groupBy("component").agg(F.sum("size").alias("total")).filter(F.col("total") > SLICE), "large-sets")
+    large = points.join(totals, "component", "left_semi").withColumn(
+        "size_range", F.explode(F.array("size_range", F.col("size_range") + 1))
+    )
+
+    def search(frame: pd.DataFrame) -> pd.DataFrame:
+        counts = np.frombuffer(b"".join(frame["counts"]), "<i4").reshape(-1, GROUPS)
+        order = np.argsort(counts.sum(axis=1), kind="stable")
+        ids = frame["id"].to_numpy()[order]
+        return pd.DataFrame({"id": ids, "other": ids[linked(counts[order], percent)]})
+
+    near = (
+        _in_slices(large, ["component", "size_range"], F.ceil(F.count("*") / POINTS))
+        .groupBy("component", "size_range", "pair")
+        .applyInPandas(search, "id bigint, other bigint")
+    )
+    return stored(
+        candidates.join(totals, "component", "left_anti").select("id", "component").union(connected(near, "id", "other")),
+        "near-candidates",
+    )
+
+
 def _search(rows: DataFrame, signed: DataFrame, candidates: DataFrame, words: int, percent: int) -> DataFrame:
     """Exact links, as (id, other), within each set of connected candidates.
 
@@ -212,28 +267,19 @@ def _search(rows: DataFrame, signed: DataFrame, candidates: DataFrame, words: in
     own task, so no task holds more than two of them.
     """
     sized = candidates.join(signed.select("id", "size"), "id")
-    slices = sized.groupBy("component").agg(F.ceil(F.sum("size") / SLICE).cast("int").alias("slices"))
-    dealt = stored(
-        candidates.join(slices, "component").select(
-            "id", "component", "slices", F.pmod(F.xxhash64("id"), F.col("slices")).cast("int").alias("slice")
-        ),
-        "candidate-slices",
-    )
-    pair = F.transform(
-        F.sequence(F.lit(0), F.col("slices") - 1),
-        lambda other: F.struct(F.least("slice", other).alias("left"), F.greatest("slice", other).alias("right")),
-    )
+    dealt = stored(_in_slices(sized, ["component"], F.ceil(F.sum("size") / SLICE)), "candidate-slices")
 
     def search(frame: pd.DataFrame) -> pd.DataFrame:
         sets = list(ngram_sets(pa.array(frame["text"], pa.string()), words))
         order = np.argsort([len(grams) for grams in sets], kind="stable")
         ids = frame["id"].to_numpy()[order]
-        label = linked([sets[i] for i in order], percent)
-        return pd.DataFrame({"id": ids, "other": ids[label]})
+        sets = [sets[i] for i in order]
+        counts = np.array([group_counts(grams) for grams in sets])
+        return pd.DataFrame({"id": ids, "other": ids[linked(counts, percent, sets)]})
 
     return (
         rows.join(by_sorting(dealt), "id")
-        .select("id", "text", "component", F.explode(pair).alias("pair"))
+        .select("id", "text", "component", "pair")
         .groupBy("component", "pair")
         .applyInPandas(search, "id bigint, other bigint")
     )
