@@ -29,7 +29,7 @@ from linkrank.llm.words import FOLDED_CODES, IN_WORD, chunks, hashes, mix, runs,
 
 WORDS = 5
 PERCENT = 80
-GROUPS = 64  # dimensions of a point
+LEAST_GROUPS, MOST_GROUPS = 64, 4096  # dimensions of a point
 FANOUT = 16  # children of a tree node
 SLICE = 1_000_000  # n-grams of candidates searched in one task, twice
 POINTS = 4096  # points searched in one task, twice
@@ -102,9 +102,20 @@ def enough(common: np.ndarray | int, left: int, right: np.ndarray | int, percent
 
 
 def group_counts(grams: np.ndarray) -> np.ndarray:
-    """The point of a set: how many of its n-grams fall into each group."""
-    shift = np.uint64(64 - (GROUPS - 1).bit_length())
-    return np.bincount((grams >> shift).astype(np.int64), minlength=GROUPS).astype("<i4")
+    """The point of a set: how many of its n-grams fall into each group.
+
+    Longer sets have more groups, as the bound only tells sets apart while the counts are small.
+    """
+    bits = (len(grams) // 2).bit_length() - 1
+    groups = min(MOST_GROUPS, max(LEAST_GROUPS, 1 << max(0, bits)))
+    group = (grams >> np.uint64(65 - groups.bit_length())).astype(np.int64)
+    return np.bincount(group, minlength=groups).astype("<i4")
+
+
+def same_groups(points: list[np.ndarray]) -> np.ndarray:
+    """Points as one matrix; neighbouring groups are added up to the fewest that any point has."""
+    fewest = min(map(len, points))
+    return np.array([point.reshape(fewest, -1).sum(axis=1) for point in points])
 
 
 class CountTree:
@@ -244,7 +255,7 @@ def _split_by_points(signed: DataFrame, candidates: DataFrame, percent: int) ->
     )
 
     def search(frame: pd.DataFrame) -> pd.DataFrame:
-        counts = np.frombuffer(b"".join(frame["counts"]), "<i4").reshape(-1, GROUPS)
+        counts = same_groups([np.frombuffer(point, "<i4") for point in frame["counts"]])
         order = np.argsort(counts.sum(axis=1), kind="stable")
         ids = frame["id"].to_numpy()[order]
         return pd.DataFrame({"id": ids, "other": ids[linked(counts[order], percent)]})
@@ -274,7 +285,7 @@ def _search(rows: DataFrame, signed: DataFrame, candidates: DataFrame, words: in
         order = np.argsort([len(grams) for grams in sets], kind="stable")
         ids = frame["id"].to_numpy()[order]
         sets = [sets[i] for i in order]
-        counts = np.array([group_counts(grams) for grams in sets])
+        counts = same_groups([group_counts(grams) for grams in sets])
         return pd.DataFrame({"id": ids, "other": ids[linked(counts, percent, sets)]})
 
     return (
