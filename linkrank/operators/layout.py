@@ -15,16 +15,25 @@ Preparing once and iterating many times is what makes the loops cheap:
 
 from __future__ import annotations
 
+import weakref
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank import storage
+
 # Largest number of distinct targets kept under one (src, part) key of the pair table.
 DEFAULT_SPLIT = 50_000
 
 
+def release_with(owner: object, *tables: DataFrame) -> None:
+    """Drop persisted tables once nothing refers to ``owner``; readers left then recompute them."""
+    for table in tables:
+        weakref.finalize(owner, table.unpersist).atexit = False
+
+
 @dataclass
 class LinkGraph:
     """A directed multigraph prepared for iteration.
@@ -41,6 +50,9 @@ class LinkGraph:
     edges: int
     split: int
 
+    def __post_init__(self) -> None:
+        release_with(self, self.vertices, self.pairs)
+
     @classmethod
     def build(
         cls,
@@ -57,9 +69,12 @@ class LinkGraph:
         spark = edges.sparkSession
         nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         # Read and collapse the input once; every table below is derived from these pairs.
-        raw_pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        # They are stored under a path of their own, so nothing persisted below is ever taken for
+        # a later reading of the same input.
+        collapsed = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
+        path = storage.new_run_folder(spark, "pairs")
+        collapsed.write.parquet(path)
+        raw_pairs = spark.read.schema(collapsed.schema).parquet(path)
         per_src = raw_pairs.groupBy("src").agg(
             F.sum("mult").alias("out_degree"), F.count(F.lit(1)).alias("targets")
         )
@@ -97,7 +112,6 @@ class LinkGraph:
             F.coalesce(F.sum("out_degree"), F.lit(0)).alias("edges"),
         ).first()
         pairs.count()
-        raw_pairs.unpersist()
         return cls(vertices, pairs, int(totals["n"]), int(totals["dangling"]), int(totals["edges"]), split)
 
     def release(self) -> None:

@@ -27,6 +27,12 @@ def _entries(spark: SparkSession, folder: str) -> DataFrame:
     return snapshot_entries(_snapshots(spark, folder))
 
 
+def _scores(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``_entries``, with NULL scores, so that a date without any other still has its vector."""
+    rows = _snapshots(spark, folder).select("as_of", F.col("vertex_id").alias("id"), F.col("score").alias("value"))
+    return rows.dropDuplicates(["as_of", "id"])
+
+
 def _vector(spark: SparkSession, folder: str, as_of) -> DataFrame:
     return snapshot_vector(_snapshots(spark, folder), as_of)
 
@@ -43,17 +49,17 @@ def vector_add(spark: SparkSession, folder: str) -> DataFrame:
 
 def l2_norm(spark: SparkSession, folder: str) -> DataFrame:
     """Euclidean norm of each published vector."""
-    return vectors.l2_norm(_entries(spark, folder), BY_DATE)
+    return vectors.l2_norm(_scores(spark, folder), BY_DATE)
 
 
 def inf_norm(spark: SparkSession, folder: str) -> DataFrame:
     """Largest absolute entry of each published vector."""
-    return vectors.inf_norm(_entries(spark, folder), BY_DATE)
+    return vectors.inf_norm(_scores(spark, folder), BY_DATE)
 
 
 def inf_norm_signed(spark: SparkSession, folder: str) -> DataFrame:
     """Largest entry of each published vector, without absolute values."""
-    return vectors.inf_norm(_entries(spark, folder), BY_DATE, signed=True)
+    return vectors.inf_norm(_scores(spark, folder), BY_DATE, signed=True)
 
 
 def l2_distance(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,9 +153,10 @@ SELECT l.dst AS id, sum(x.value * l.weight) AS value
 FROM ({DECEMBER_SQL}) x JOIN links l ON l.src = x.id
 WHERE l.dst IS NOT NULL AND l.weight IS NOT NULL GROUP BY l.dst
 """
-L2_NORM_SQL = f"SELECT as_of, sqrt(coalesce(sum(value * value), 0)) AS value FROM ({ENTRIES_SQL}) GROUP BY as_of"
-INF_NORM_SQL = f"SELECT as_of, coalesce(max(abs(value)), 0) AS value FROM ({ENTRIES_SQL}) GROUP BY as_of"
-INF_NORM_SIGNED_SQL = f"SELECT as_of, coalesce(max(value), 0) AS value FROM ({ENTRIES_SQL}) GROUP BY as_of"
+SCORES_SQL = "SELECT DISTINCT as_of, vertex_id AS id, score AS value FROM rank_snapshots"
+L2_NORM_SQL = f"SELECT as_of, sqrt(coalesce(sum(value * value), 0)) AS value FROM ({SCORES_SQL}) GROUP BY as_of"
+INF_NORM_SQL = f"SELECT as_of, coalesce(max(abs(value)), 0) AS value FROM ({SCORES_SQL}) GROUP BY as_of"
+INF_NORM_SIGNED_SQL = f"SELECT as_of, coalesce(max(value), 0) AS value FROM ({SCORES_SQL}) GROUP BY as_of"
 L2_DISTANCE_SQL = f"""
 SELECT sqrt(coalesce(sum((coalesce(x.value, 0) - coalesce(y.value, 0)) ^ 2), 0)) AS value
 FROM ({NOVEMBER_SQL}) x FULL OUTER JOIN ({DECEMBER_SQL}) y ON x.id = y.id

@@ -125,10 +125,11 @@ def maintain_daily_link_counts(spark: SparkSession, source: DataFrame, out: str,
 
     A late row updates the count of the day it was crawled on, however late it arrives.
     """
+    utc_day = F.to_date(F.to_utc_timestamp("crawled_at", F.current_timezone()))
     rows = source
     if lateness:
         rows = rows.withWatermark("crawled_at", lateness)
-    counts = rows.groupBy(F.to_date("crawled_at").alias("day"), "src").agg(
+    counts = rows.groupBy(utc_day.alias("day"), "src").agg(
         F.count("dst").alias("edge_rows"), F.count(F.when(F.col("dst").isNull(), 1)).alias("null_dst_rows")
     )
     _run(counts, lambda batch, batch_id: write_batch(batch, f"{out}/day_sources", batch_id), f"{out}/_checkpoint", "update")
