@@ -6,14 +6,14 @@ R-tree keeps the largest counts below every node, so one such sum rules out a wh
 that survive are compared exactly.
 
 A single tree cannot hold a large corpus, so documents are first dealt to small sets that no link
-leaves. Two linked documents differ in few n-grams. With one group more than that number, at least
-one group holds the same n-grams in both, so documents that share the hash of a whole group are
-candidates. Connected candidates are searched together.
+leaves. Put all n-grams in one order: linked documents share so many that they share one among the
+first few of each. Documents that meet there are candidates, and connected candidates are searched
+together. N-grams found in several documents, such as those of quoted passages, come last in the order,
+so a passage alone brings few documents together. The order decides the work, never the links.
 """
 
 from __future__ import annotations
 
-import bisect
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -33,8 +33,11 @@ LEAST_GROUPS, MOST_GROUPS = 64, 4096  # dimensions of a point
 FANOUT = 16  # children of a tree node
 SLICE = 1_000_000  # n-grams of candidates searched in one task, twice
 POINTS = 4096  # points searched in one task, twice
+MOST_COMMON = 1 << 20  # common n-grams sent to every task: 8 MB at most
+SALTS = 64  # parts of the documents that meet at one common n-gram
 SIGNED = (
-    "id bigint, size bigint, size_range int, set_sum bigint, set_check bigint, counts binary, groups array<bigint>"
+    "id bigint, size bigint, size_range int, set_sum bigint, set_check bigint, counts binary, "
+    "first array<bigint>, common int"
 )
 
 
@@ -53,47 +56,26 @@ def ngram_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
                 yield np.zeros(0, np.uint64)
 
 
-class SizeClasses:
-    """Ranges of set sizes such that linked sets lie in the same or in neighbouring ranges."""
-
-    def __init__(self, percent: int):
-        self.percent = percent
-        self.starts = [1]
-
-    def _extend(self) -> None:
-        self.starts.append(self.starts[-1] * 100 // self.percent + 1)
-
-    def of(self, size: int) -> int:
-        while self.starts[-1] <= size:
-            self._extend()
-        return bisect.bisect_right(self.starts, size) - 1
-
-    def groups(self, number: int) -> tuple[int, int]:
-        """How many groups a range needs, and how many of them may be empty and left out."""
-        while len(self.starts) < number + 2:
-            self._extend()
-        largest = self.starts[number + 1] - 1
-        differing = (100 - self.percent) * 2 * largest // (100 + self.percent)
-        spare = 2 + differing // 256 if differing else 0
-        return differing + 1 + spare, spare
-
-
-def group_hashes(grams: np.ndarray, classes: SizeClasses) -> np.ndarray:
-    """Hashes of the n-gram groups of a sorted set, for its own size range and the next one."""
-    found = []
-    own = classes.of(len(grams))
-    mixed = mix(grams)
-    for number in (own, own + 1):
-        count, spare = classes.groups(number)
-        group = ((grams >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
-        starts = np.flatnonzero(np.diff(group, prepend=np.uint64(count)))
-        filled = group[starts]
-        content = np.add.reduceat(mixed, starts)
-        found.append(mix(content ^ mix(filled + np.uint64(number << 32))))
-        if count - len(filled) > spare:
-            empty = np.setdiff1d(np.arange(count, dtype=np.uint64), filled)
-            found.append(mix(mix(empty + np.uint64(number << 32))))
-    return np.concatenate(found)
+def size_range(size: int, percent: int) -> int:
+    """Number of a range of set sizes; linked sets lie in the same range or in neighbouring ones."""
+    number, start = 0, 1
+    while (start := start * 100 // percent + 1) <= size:
+        number += 1
+    return number
+
+
+def first_ngrams(grams: np.ndarray, percent: int, common: np.ndarray) -> tuple[np.ndarray, int]:
+    """The n-grams at which a set meets every set linked to it, and how many of them are ``common``.
+
+    Both arrays are sorted. Common n-grams follow all others, so they are at the end, if any.
+    """
+    count = len(grams) - -(-percent * len(grams) // 100) + 1
+    if not len(common):
+        return grams[:count], 0
+    known = common[np.minimum(np.searchsorted(common, grams), len(common) - 1)] == grams
+    rare = grams[~known][:count]
+    rest = grams[known][: count - len(rare)]
+    return np.concatenate([rare, rest]), len(rest)
 
 
 def enough(common: np.ndarray | int, left: int, right: np.ndarray | int, percent: int):
@@ -164,6 +146,23 @@ def linked(counts: np.ndarray, percent: int, sets: list[np.ndarray] | None = Non
     return label
 
 
+def _common_ngrams(rows: DataFrame, words: int, percent: int) -> np.ndarray:
+    """Sorted hashes of the n-grams at which most documents would meet, at most MOST_COMMON."""
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [first_ngrams(grams, percent, grams[:0])[0] for grams in ngram_sets(batch.column("text"), words)]
+            grams = np.concatenate(found or [np.zeros(0, np.uint64)])
+            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64))], ["gram"])
+
+    counted = rows.select("text").mapInArrow(first, "gram bigint").groupBy("gram").agg(F.count("*").alias("documents"))
+    counted = stored(counted.filter("documents > 1"), "met-ngrams")
+    # Fewer than MOST_COMMON n-grams can each have more than this share of the total.
+    least = (counted.agg(F.sum("documents")).first()[0] or 0) // MOST_COMMON + 1
+    common = counted.filter(F.col("documents") > least).select("gram").toArrow()
+    return np.sort(common.column("gram").to_numpy().view(np.uint64))
+
+
 def join_similar(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -179,22 +178,26 @@ def join_similar(
     id, whose component is null. Rows that share an id share their links.
     """
 
+    rows = docs.select(F.col(f"`{id_column}`").cast("bigint").alias("id"), text_or_empty(text_column).alias("text"))
+    common = docs.sparkSession.sparkContext.broadcast(_common_ngrams(rows, words, percent))
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = SizeClasses(percent)
         seen = set()  # equal sets in one task stand for each other, so only the first is dealt out
         for batch in batches:
-            sizes, ranges, sums, checks, counts, groups = [], [], [], [], [], []
+            sizes, ranges, sums, checks, counts, firsts, known = [], [], [], [], [], [], []
             for grams in ngram_sets(batch.column("text"), words):
                 sizes.append(len(grams))
-                ranges.append(classes.of(len(grams)))
+                ranges.append(size_range(len(grams), percent))
                 counts.append(group_counts(grams).tobytes())
                 sums.append(np.add.reduce(mix(grams)))
                 checks.append(np.add.reduce(mix(grams ^ np.uint64(0x5851F42D4C957F2D))))
                 key = (int(sums[-1]), int(checks[-1]))
-                groups.append(group_hashes(grams, classes) if len(grams) and key not in seen else grams[:0])
+                first, last = first_ngrams(grams if key not in seen else grams[:0], percent, common.value)
+                firsts.append(first)
+                known.append(last)
                 seen.add(key)
-            edges = np.concatenate([[0], np.cumsum([len(group) for group in groups])]).astype(np.int32)
-            values = np.concatenate(groups) if groups else np.zeros(0, np.uint64)
+            edges = np.concatenate([[0], np.cumsum([len(first) for first in firsts])]).astype(np.int32)
+            values = np.concatenate(firsts or [np.zeros(0, np.uint64)])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id"),
@@ -204,14 +207,14 @@ def join_similar(
                     pa.array(np.array(checks, np.uint64).view(np.int64)),
                     pa.array(counts, pa.binary()),
                     pa.ListArray.from_arrays(edges, values.view(np.int64)),
+                    pa.array(known, pa.int32()),
                 ],
-                ["id", "size", "size_range", "set_sum", "set_check", "counts", "groups"],
+                ["id", "size", "size_range", "set_sum", "set_check", "counts", "first", "common"],
             )
 
-    rows = docs.select(F.col(f"`{id_column}`").cast("bigint").alias("id"), text_or_empty(text_column).alias("text"))
-    signed = stored(rows.mapInArrow(sign, SIGNED), "ngram-groups")
+    signed = stored(rows.mapInArrow(sign, SIGNED), "ngram-sets")
 
-    # Whether their groups were dealt out or not, equal sets are linked to the smallest id.
+    # Whether their n-grams were dealt out or not, equal sets are linked to the smallest id.
     same = ["size", "set_sum", "set_check"]
     usable = signed.filter("size > 0 AND id IS NOT NULL").select("id", *same)
     repeated = stored(
@@ -220,9 +223,7 @@ def join_similar(
     )
     equal = usable.join(repeated, same).select("id", F.col("first").alias("other"))
 
-    members = signed.filter("id IS NOT NULL").select("id", F.explode("groups").alias("group"))
-    upto = Window.partitionBy("group").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
-    candidates = stored(connected(members.withColumn("first", F.min("id").over(upto)), "id", "first"), "candidates")
+    candidates = stored(connected(_meetings(signed), "id", "other"), "candidates")
     candidates = _split_by_points(signed, candidates, percent)
     similar = _search(rows, signed, candidates, words, percent)
     components = stored(connected(similar.union(equal), "id", "other"), "ngram-components")
@@ -231,6 +232,27 @@ def join_similar(
     )
 
 
+def _meetings(signed: DataFrame) -> DataFrame:
+    """Links (id, other) that connect all documents with one of their first n-grams in common.
+
+    Many documents can meet at a common n-gram, so they do it in SALTS parts, whose smallest ids
+    then meet each other.
+    """
+    is_common = F.col("at") >= F.size("first") - F.col("common")
+    members = (
+        signed.filter("id IS NOT NULL")
+        .select("id", "first", "common", F.posexplode("first").alias("at", "gram"))
+        .select("id", "gram", F.when(is_common, F.pmod(F.xxhash64("id"), F.lit(SALTS))).alias("part"))
+    )
+    heads = members.filter("part IS NOT NULL").groupBy("gram", "part").agg(F.min("id").alias("id"))
+
+    def to_smallest(frame: DataFrame, *keys: str) -> DataFrame:
+        upto = Window.partitionBy(*keys).orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
+        return frame.select("id", F.min("id").over(upto).alias("other"))
+
+    return to_smallest(members, "gram", "part").union(to_smallest(heads, "gram"))
+
+
 def _in_slices(frame: DataFrame, group: list[str], slices: Column) -> DataFrame:
     """Copies of each row for every ``pair`` of slices of its group that its own slice is in."""
     numbers = frame.groupBy(*group).agg(slices.cast("int").alias("slices"))
