@@ -4,8 +4,8 @@ Preparing once and iterating many times is what makes the loops cheap:
 
 * Repeated edge rows collapse into pairs ``(src, dst, mult)``. Ranking only needs the edge-row
   count per pair, so a group of copies, however large, becomes one row.
-* A source with many distinct targets is split into ``fanout`` sub-keys ``part`` by a hash of
-  the target, so no key of the pair table holds more than ``split`` pairs. The pair table is
+* A source with many distinct targets is split into ``fanout`` sub-keys ``part``, which are ranges
+  of a hash of the target, so a key of the pair table holds about ``split`` pairs at most. The pair table is
   hash-partitioned on ``(src, part)`` and persisted; each step only shuffles the rank vector
   (replicated ``fanout`` times for hot sources) to meet it, never the edges.
 * The vertex table ``(id, out_degree, fanout)`` is hash-partitioned on ``id`` and persisted, so
@@ -19,7 +19,7 @@ import weakref
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank import storage
@@ -28,6 +28,15 @@ from linkrank import storage
 DEFAULT_SPLIT = 50_000
 
 
+# Values of the hash that orders the targets of a source.
+PLACES = 2**31
+
+
+def place(target: Column) -> Column:
+    """The fixed place of a target among those of any source, in [0, PLACES); ties go by id."""
+    return F.shiftrightunsigned(F.xxhash64(target), 33)
+
+
 def release_with(owner: object, *tables: DataFrame) -> None:
     """Drop persisted tables once nothing refers to ``owner``; readers left then recompute them."""
     for table in tables:
@@ -71,16 +80,16 @@ class LinkGraph:
         # Read and collapse the input once; every table below is derived from these pairs.
         # They are stored under a path of their own, so nothing persisted below is ever taken for
         # a later reading of the same input.
-        collapsed = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
-        path = storage.new_run_folder(spark, "pairs")
-        collapsed.write.parquet(path)
-        raw_pairs = spark.read.schema(collapsed.schema).parquet(path)
+        raw_pairs = storage.stored(edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")), "pairs")
         per_src = raw_pairs.groupBy("src").agg(
             F.sum("mult").alias("out_degree"), F.count(F.lit(1)).alias("targets")
         )
         per_src = per_src.select(
             "src", "out_degree", F.greatest(F.lit(1), F.ceil(F.col("targets") / F.lit(split))).cast("int").alias("fanout")
         )
+        # Read back from a table, the degrees are shuffled on their own, and adaptive execution can
+        # split the pairs of a hub in the join below.
+        per_src = storage.stored(per_src, "degrees")
         ids = raw_pairs.select(F.col("src").alias("id")).union(raw_pairs.select(F.col("dst").alias("id")))
         if extra_vertices is not None:
             ids = ids.union(extra_vertices.select("id"))
@@ -99,7 +108,7 @@ class LinkGraph:
             raw_pairs.join(per_src.select("src", "fanout"), "src")
             .select(
                 "src",
-                F.pmod(F.xxhash64("dst"), F.col("fanout")).cast("int").alias("part"),
+                F.floor(place(F.col("dst")) * F.col("fanout") / F.lit(PLACES)).cast("int").alias("part"),
                 "dst",
                 "mult",
             )

@@ -130,6 +130,7 @@ def iterate_ranks(
     folder: str | None = None,
     resume: bool = False,
     keep_steps: bool = False,
+    steps_per_job: int = 1,
 ) -> RankRun:
     """Run power or static iteration on ``graph``.
 
@@ -138,7 +139,8 @@ def iterate_ranks(
     if that does not happen within ``steps``. ``scale`` is ``'n'`` (values sum to N) or
     ``'probability'`` (values sum to 1). With ``resume`` the iterates in ``folder`` are kept, and a
     restarted run continues after the last stored step instead of repeating it; ``keep_steps``
-    keeps every iterate for ``RankRun.step_ranks``.
+    keeps every iterate for ``RankRun.step_ranks``. ``steps_per_job`` steps are planned as one job and
+    only the last is stored; power iteration and change tracking need every step.
     """
     if method not in (POWER, STATIC, VISITS):
         raise ValueError(f"unknown method {method!r}")
@@ -151,6 +153,9 @@ def iterate_ranks(
     store = StepStore(spark, folder, durable=resume)
     track_change = track_change or tolerance is not None
 
+    if steps_per_job > 1 and (method == POWER or track_change or keep_steps):
+        raise ValueError("this run needs every step, so steps_per_job must be 1")
+
     if n == 0:
         empty = spark.createDataFrame([], "id bigint, value double")
         return RankRun(empty, 0, folder)
@@ -176,13 +181,19 @@ def iterate_ranks(
     step = done
     converged = tolerance is None
     while step < steps and not (tolerance is not None and converged):
-        step += 1
+        ahead = min(steps_per_job, steps - step)
+        step += ahead
         if method == POWER:
             teleport = (damping * dangling + 1.0 - damping) / n
         elif method == STATIC:
             teleport = 1.0 - damping
         else:
             teleport = 1.0
+        for _ in range(ahead - 1):
+            value = F.lit(damping) * F.col("inflow") + F.lit(teleport)
+            state = _with_inflow(graph.vertices, outflow(graph, state)).select(
+                "id", "out_degree", "fanout", value.alias("value")
+            )
         base = state if track_change else graph.vertices
         joined = _with_inflow(base, outflow(graph, state))
         old = [F.col("value").alias("old_value")] if track_change else []
@@ -215,8 +226,8 @@ def iterate_ranks(
             )
             if tolerance is not None and float(observed["max_change"]) * to_n < tolerance:
                 converged = True
-        if step > 1 and not keep_steps:
-            store.discard(step - 1)
+        if step > ahead and not keep_steps:
+            store.discard(step - ahead)
         dangling, total = float(observed["dangling"]), float(observed["total"])
         totals[step] = total
         state = state_next

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.layout import LinkGraph
 from linkrank.operators.walks import ONCE, pagerank_monte_carlo, random_walk_step, random_walk_visits, walk_layout
+from linkrank.plans.walks import monte_carlo_accuracy_curve
 
 MASK = (1 << 64) - 1
 
@@ -31,22 +32,22 @@ def index(seed, stream, n, *ident):
 
 
 def slots_of(edges, bucket):
-    """Per source, the targets in slot order: light pairs by target, then heavy pairs by target."""
+    """Per source, the targets in slot order: light pairs, then heavy pairs, each by a hash of the target."""
     from collections import Counter
 
     pairs = Counter(edges)
     out = {}
     for src in {s for s, _ in edges}:
-        mine = sorted((d, m) for (s, d), m in pairs.items() if s == src)
+        mine = [(d, m) for (s, d), m in pairs.items() if s == src]
+        mine.sort(key=lambda pair: ((spark_xxhash64(pair[0]) & MASK) >> 33, pair[0]))
         light = [d for d, m in mine if m <= bucket for _ in range(m)]
         heavy = [d for d, m in mine if m > bucket for _ in range(m)]
         out[src] = light + heavy
     return out
 
 
-def brute_force_visits(edges, walks, seed, damping=0.85):
+def brute_force_visits(edges, walks, seed, bucket, damping=0.85):
     vertices = sorted({v for e in edges for v in e})
-    bucket = max(64, math.isqrt(len(edges)) + 1)
     slots = slots_of(edges, bucket)
     visits = {v: walks for v in vertices}
     for origin in vertices:
@@ -86,16 +87,24 @@ def test_xxhash_replica_matches_spark(spark):
 @pytest.mark.parametrize("edges", [MULTI, HEAVY], ids=["multi", "heavy_pair"])
 def test_visits_equal_brute_force(spark, edges):
     df = spark.createDataFrame(edges, "src bigint, dst bigint")
-    layout = walk_layout(LinkGraph.build(df))
+    layout = walk_layout(LinkGraph.build(df), bucket=64)
     got = {r["id"]: r["visits"] for r in random_walk_visits(layout, 20, seed=7).collect()}
-    assert got == brute_force_visits(edges, 20, 7)
+    assert got == brute_force_visits(edges, 20, 7, 64)
 
 
-def test_draws_do_not_depend_on_partitioning(spark):
-    df = spark.createDataFrame(HEAVY, "src bigint, dst bigint")
-    a = random_walk_visits(walk_layout(LinkGraph.build(df)), 15, seed=3)
-    b = random_walk_visits(walk_layout(LinkGraph.build(df.repartition(5), split=1)), 15, seed=3)
-    assert sorted(a.collect()) != [] and sorted(a.collect()) == sorted(b.collect())
+def test_draws_do_not_depend_on_the_layout(spark):
+    hub = [(0, i) for i in range(1, 41)] + [(i, 0) for i in range(1, 31)] + [(0, 5)] * 3
+    df = spark.createDataFrame(hub, "src bigint, dst bigint")
+    expected = brute_force_visits(hub, 3, 5, 1024)
+    for split, crowd in [(50_000, 10_000), (4, 1), (1, 10_000)]:
+        layout = walk_layout(LinkGraph.build(df.repartition(3), split=split), crowd=crowd)
+        assert {r["id"]: r["visits"] for r in random_walk_visits(layout, 3, seed=5).collect()} == expected
+
+
+def test_accuracy_by_number_of_walks(spark, sf001):
+    errors = {row.walks: row.rel_l2_error for row in monte_carlo_accuracy_curve(spark, sf001).collect()}
+    assert set(errors) == {1, 5, 10, 50}
+    assert all(0 <= error <= 0.5 / math.sqrt(walks) for walks, error in errors.items())
 
 
 def test_one_hop_counts(spark):
