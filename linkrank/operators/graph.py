@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkrank import storage
+
 
 def vertices(edges: DataFrame) -> DataFrame:
     """Distinct ids found at either end of an edge: (id)."""
@@ -54,18 +56,17 @@ def degree_table(edges: DataFrame, registry: DataFrame | None = None) -> DataFra
 
 def dangling_vertices(edges: DataFrame) -> DataFrame:
     """Vertices that are never the source of an edge: (id). A self-loop is an out-edge."""
-    sources = edges.select(F.col("src").alias("id"))
-    return vertices(edges).join(sources, "id", "left_anti")
+    return degree_table(edges).where("out_degree = 0").select("id")
 
 
 def transition_matrix(edges: DataFrame) -> DataFrame:
     """Each edge row weighted by one over its source's out-degree: (src, dst, weight).
 
-    Repeated rows stay separate, so the weights of every source sum to 1. The join of edges
-    with their source's degree is skew-prone on hot sources; adaptive execution splits those
-    partitions and replicates the single degree row.
+    Repeated rows stay separate, so the weights of every source sum to 1. The degrees are stored
+    first: only when both sides are shuffled on their own can adaptive execution split the edges of a
+    hot source and replicate its single degree row.
     """
-    degrees = edges.groupBy("src").agg(F.count(F.lit(1)).alias("d"))
+    degrees = storage.stored(edges.groupBy("src").agg(F.count(F.lit(1)).alias("d")), "degrees")
     return edges.join(degrees, "src").select("src", "dst", (F.lit(1.0) / F.col("d")).alias("weight"))
 
 

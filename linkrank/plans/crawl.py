@@ -102,7 +102,8 @@ def top_in_degree_vertices(spark: SparkSession, folder: str) -> DataFrame:
 def _with_url(spark: SparkSession, folder: str, top: DataFrame) -> DataFrame:
     registry = load(spark, folder, "vertex_info").select(F.col("vertex_id").alias("id"), "url")
     # ``top`` holds at most a hundred rows: a broadcast of proven size.
-    return registry.join(F.broadcast(top), "id", "right")
+    found = registry.join(F.broadcast(top.select("id")), "id")
+    return top.join(found, "id", "left")
 
 
 def build_graph_tables(spark: SparkSession, folder: str, out: str) -> DataFrame:
@@ -199,9 +200,14 @@ def power_ranks_resumable_job(spark: SparkSession, folder: str, state: str, step
 
 
 def power_ranks_resumable(spark: SparkSession, folder: str) -> DataFrame:
-    """The resumable power ranking with its state in a folder named after the input files."""
-    files = sorted(load(spark, folder, "links").inputFiles())
-    key = hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
+    """The resumable power ranking, with its state in a folder named after the input and parameters.
+
+    The name follows path, size and modification time of every file, so changed input starts afresh.
+    """
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = load(spark, folder, "links").select(file.alias("file")).distinct()
+    state = files.agg(F.count("*"), F.sum(F.col("file").cast("decimal(38,0)"))).first()
+    key = hashlib.sha1(repr((POWER, DAMPING, STEPS, *state)).encode()).hexdigest()[:16]
     return power_ranks_resumable_job(spark, folder, f"{storage.scratch_root(spark)}/linkrank/resumable-{key}")
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkrank import storage
 from linkrank.functions import metrics, vectors
 from linkrank.operators.graph import top_by
 from linkrank.operators.pagerank import DAMPING, pagerank_step as damped_step
@@ -81,7 +82,8 @@ def vector_matrix_multiply(spark: SparkSession, folder: str) -> DataFrame:
     """The December vector times the crawl graph's anchor-count matrix."""
     links = load(spark, folder, "links")
     matrix = links.where(F.col("dst").isNotNull() & F.col("weight").isNotNull()).select("src", "dst", "weight")
-    return vectors.multiply(_vector(spark, folder, DECEMBER), matrix)
+    # Read back from a table, so that adaptive execution can split the entries of a hot row.
+    return vectors.multiply(storage.stored(_vector(spark, folder, DECEMBER), "vector"), matrix)
 
 
 def dangling_mass(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +109,7 @@ def compare_ranks(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_drift_series(spark: SparkSession, folder: str) -> DataFrame:
     """The six metrics between every published vector and the one published before it."""
-    entries = _entries(spark, folder)
+    entries = _scores(spark, folder)
     dates = entries.select("as_of").distinct()
     # One row per publication date: a small table, numbered in one window partition.
     pairs = dates.select(
@@ -188,14 +190,14 @@ FROM v LEFT JOIN inflow ON inflow.dst = v.id
 COMPARE_RANKS_SQL = six_errors_sql(NOVEMBER_SQL, DECEMBER_SQL)
 SNAPSHOT_DRIFT_SERIES_SQL = f"""
 WITH dates AS (SELECT as_of AS from_as_of, lead(as_of) OVER (ORDER BY as_of) AS to_as_of
-               FROM (SELECT DISTINCT as_of FROM ({ENTRIES_SQL}))),
+               FROM (SELECT DISTINCT as_of FROM ({SCORES_SQL}))),
 pairs AS (SELECT * FROM dates WHERE to_as_of IS NOT NULL),
 j AS (
   SELECT coalesce(a.from_as_of, b.from_as_of) AS from_as_of, coalesce(a.to_as_of, b.to_as_of) AS to_as_of,
          a.value AS a, b.value AS b, coalesce(a.value, 0) - coalesce(b.value, 0) AS d
-  FROM (SELECT p.from_as_of, p.to_as_of, e.id, e.value FROM pairs p JOIN ({ENTRIES_SQL}) e ON e.as_of = p.from_as_of) a
+  FROM (SELECT p.from_as_of, p.to_as_of, e.id, e.value FROM pairs p JOIN ({SCORES_SQL}) e ON e.as_of = p.from_as_of) a
   FULL OUTER JOIN
-       (SELECT p.from_as_of, p.to_as_of, e.id, e.value FROM pairs p JOIN ({ENTRIES_SQL}) e ON e.as_of = p.to_as_of) b
+       (SELECT p.from_as_of, p.to_as_of, e.id, e.value FROM pairs p JOIN ({SCORES_SQL}) e ON e.as_of = p.to_as_of) b
   ON a.from_as_of = b.from_as_of AND a.to_as_of = b.to_as_of AND a.id = b.id),
 agg AS (
   SELECT from_as_of, to_as_of, coalesce(max(abs(d)), 0) AS inf_e, sqrt(coalesce(sum(d * d), 0)) AS l2_e,

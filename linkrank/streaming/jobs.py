@@ -123,15 +123,20 @@ DAY_SOURCE_SCHEMA = StructType(
 def maintain_daily_link_counts(spark: SparkSession, source: DataFrame, out: str, *, lateness: str | None = None) -> None:
     """Keep per (crawl day, source) row counts in ``out/day_sources`` as link rows arrive.
 
-    A late row updates the count of the day it was crawled on, however late it arrives.
+    A late row updates the count of the day it was crawled on, however late it arrives. With
+    ``lateness``, a day is closed and its state dropped once rows that much younger have arrived.
     """
-    utc_day = F.to_date(F.to_utc_timestamp("crawled_at", F.current_timezone()))
-    rows = source
+
+    def utc_day(time):
+        return F.to_date(F.to_utc_timestamp(time, F.current_timezone())).alias("day")
+
+    numbers = [F.count("dst").alias("edge_rows"), F.count(F.when(F.col("dst").isNull(), 1)).alias("null_dst_rows")]
     if lateness:
-        rows = rows.withWatermark("crawled_at", lateness)
-    counts = rows.groupBy(utc_day.alias("day"), "src").agg(
-        F.count("dst").alias("edge_rows"), F.count(F.when(F.col("dst").isNull(), 1)).alias("null_dst_rows")
-    )
+        # One-day windows start at midnight UTC.
+        days = source.withWatermark("crawled_at", lateness).groupBy(F.window("crawled_at", "1 day"), "src").agg(*numbers)
+        counts = days.select(utc_day("window.start"), "src", "edge_rows", "null_dst_rows")
+    else:
+        counts = source.groupBy(utc_day("crawled_at"), "src").agg(*numbers)
     _run(counts, lambda batch, batch_id: write_batch(batch, f"{out}/day_sources", batch_id), f"{out}/_checkpoint", "update")
 
 

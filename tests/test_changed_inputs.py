@@ -6,6 +6,7 @@ import pytest
 
 from linkrank.plans import crawl, snapshots
 from linkrank.sources.edge_lines import read_edge_list, read_tsv_edges
+from linkrank.streaming import jobs
 
 LINKS = "src bigint, dst bigint, weight double"
 
@@ -14,8 +15,9 @@ def test_ranks_follow_a_replaced_table(spark, out_dir):
     for edges in ([(1, 2), (2, 1)], [(7, 8), (8, 9), (9, 7)]):
         rows = [(src, dst, 1.0) for src, dst in edges]
         spark.createDataFrame(rows, LINKS).write.mode("overwrite").parquet(f"{out_dir}/links.parquet")
-        ranks = {row.id: row.value for row in crawl.pagerank_power(spark, out_dir).collect()}
-        assert ranks == pytest.approx({src: 1.0 for src, _ in edges})
+        for job in (crawl.pagerank_power, crawl.power_ranks_resumable):
+            ranks = {row.id: row.value for row in job(spark, out_dir).collect()}
+            assert ranks == pytest.approx({src: 1.0 for src, _ in edges})
 
 
 @pytest.mark.parametrize(("read", "line"), [(read_tsv_edges, "0\t1\r"), (read_edge_list, "0 one")])
@@ -32,3 +34,25 @@ def test_a_vector_without_scores_has_norm_zero(spark, out_dir):
     spark.createDataFrame(rows, "as_of date, vertex_id bigint, score double").write.parquet(f"{out_dir}/rank_snapshots.parquet")
     assert {tuple(row) for row in snapshots.l2_norm(spark, out_dir).collect()} == {(first, 5.0), (second, 0.0)}
     assert {tuple(row) for row in snapshots.inf_norm(spark, out_dir).collect()} == {(first, 4.0), (second, 0.0)}
+    drift = {row.metric: row.value for row in snapshots.snapshot_drift_series(spark, out_dir).collect()}
+    assert drift == {
+        "Infinity Error": 4.0,
+        "Euclidean Error": 5.0,
+        "Infinity Error Relative to Matrix": 1.0,
+        "Euclidean Error Relative to Matrix": 1.0,
+        "Infinity Error Relative to Graph": None,
+        "Euclidean Error Relative to Graph": None,
+    }
+
+
+def test_days_are_closed_after_the_allowed_lateness(spark, out_dir):
+    schema = "src bigint, dst bigint, crawled_at timestamp"
+    batches = [("2026-12-20", 1), ("2026-12-21", 1), ("2026-12-01", 2)]
+    for day, src in batches:
+        rows = spark.createDataFrame([(src, 5, dt.datetime.fromisoformat(f"{day}T03:00:00+00:00"))], schema)
+        rows.write.mode("append").parquet(f"{out_dir}/in")
+        jobs.maintain_daily_link_counts(
+            spark, spark.readStream.schema(schema).parquet(f"{out_dir}/in"), f"{out_dir}/state", lateness="1 hour"
+        )
+    days = {row.day.isoformat(): row.edge_rows for row in jobs.current_daily_link_counts(spark, f"{out_dir}/state").collect()}
+    assert days == {"2026-12-20": 1, "2026-12-21": 1}
