@@ -73,6 +73,7 @@ class LinkGraph:
     ) -> LinkGraph:
         """Prepare ``edges`` (src, dst), one row per edge, with optional isolated ``extra_vertices`` (id).
 
+        With a column ``mult``, a row stands for that many edges.
         The vertices are the edge endpoints plus ``extra_vertices``.
         """
         spark = edges.sparkSession
@@ -80,7 +81,8 @@ class LinkGraph:
         # Read and collapse the input once; every table below is derived from these pairs.
         # They are stored under a path of their own, so nothing persisted below is ever taken for
         # a later reading of the same input.
-        raw_pairs = storage.stored(edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")), "pairs")
+        rows = F.sum("mult") if "mult" in edges.columns else F.count(F.lit(1))
+        raw_pairs = storage.stored(edges.groupBy("src", "dst").agg(rows.alias("mult")), "pairs")
         per_src = raw_pairs.groupBy("src").agg(
             F.sum("mult").alias("out_degree"), F.count(F.lit(1)).alias("targets")
         )

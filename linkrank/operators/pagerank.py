@@ -15,6 +15,7 @@ written to a ``StepStore``; the dangling mass for the next step comes from the s
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -41,23 +42,26 @@ def check_damping(damping: float, *, strict: bool = False) -> float:
     return damping
 
 
-def outflow(graph: LinkGraph, state: DataFrame, value: str = "value", where: Column | None = None) -> DataFrame:
+def outflow(
+    graph: LinkGraph, state: DataFrame, value: str = "value", where: Column | None = None, by: Sequence[str] = ()
+) -> DataFrame:
     """``inflow(v) = sum_{u->v} x(u)/d(u)`` for the vector ``x`` in column ``value`` of ``state``.
 
     Only vertices with out-edges send; a hot source is replicated once per sub-key of the pair
-    table. Vertices that receive nothing are absent.
+    table. Vertices that receive nothing are absent. With ``by``, each group of these columns is a vector.
     """
     senders = state.where(F.col("out_degree") > 0)
     if where is not None:
         senders = senders.where(where)
     shares = senders.select(
+        *by,
         F.col("id").alias("src"),
         (F.col(value) / F.col("out_degree")).alias("share"),
         F.explode(F.sequence(F.lit(0), F.col("fanout") - 1)).alias("part"),
     )
     return (
         shares.join(graph.pairs, ["src", "part"])
-        .groupBy("dst")
+        .groupBy(*by, "dst")
         .agg(F.sum(F.col("share") * F.col("mult")).alias("inflow"))
     )
 
@@ -244,3 +248,46 @@ def iterate_ranks(
         factor = (float(n) if scale == "n" else 1.0) / total
     final = state.select("id", (F.col("value") * F.lit(factor)).alias("value"))
     return RankRun(final, step, folder, trace, method, n, totals, store)
+
+
+def settled_ranks(
+    graph: LinkGraph,
+    start: DataFrame | None = None,
+    *,
+    damping: float = DAMPING,
+    precision: float = 1e-4,
+    steps_per_job: int = 4,
+) -> DataFrame:
+    """The ranks (id, value) at which power iteration comes to rest, summing to N.
+
+    They are found as expected visits, which settle on the same ranks from any start. ``start`` (id, value)
+    can hold ranks of an earlier graph, so that only what changed has to move. The loop ends once no
+    value moved by more than ``precision`` of itself in one job of ``steps_per_job`` steps.
+    """
+    damping = check_damping(damping, strict=True)
+    spark = graph.vertices.sparkSession
+    if graph.n == 0:
+        return spark.createDataFrame([], "id bigint, value double")
+    store = StepStore(spark, storage.new_run_folder(spark, "settled-ranks"))
+    one = F.lit(1.0)
+    state = graph.vertices.withColumn("value", one)
+    if start is not None:
+        state = storage.stored(graph.vertices.join(start.select("id", "value"), "id", "left"), "start-ranks")
+        sums = state.agg(F.sum("value"), F.sum(F.when(F.col("out_degree") == 0, F.col("value")))).first()
+        held = (sums[1] or 0.0) / sums[0] if sums[0] else 0.0
+        # Ranks at rest are this many times smaller than the expected visits.
+        state = state.withColumn("value", F.coalesce(F.col("value") / (damping * held + 1 - damping), one))
+    visits = (one + damping * F.col("inflow")).alias("value")
+    columns = ["id", "out_degree", "fanout"]
+    job, moved = 0, None
+    while moved is None or moved > precision:
+        job += 1
+        before = state.withColumnRenamed("value", "before")
+        for _ in range(steps_per_job - 1):
+            state = _with_inflow(graph.vertices, outflow(graph, state)).select(*columns, visits)
+        frame = _with_inflow(before, outflow(graph, state)).select(*columns, visits, "before")
+        metrics = {"moved": F.max(F.abs(F.col("value") / F.col("before") - 1)), "total": F.sum("value")}
+        state, seen = store.save(frame, job, metrics, STATE_COLUMNS)
+        store.discard(job - 1)
+        moved, total = seen["moved"], seen["total"]
+    return state.select("id", (F.col("value") * (graph.n / total)).alias("value"))

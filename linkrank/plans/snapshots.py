@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank import storage
+from linkrank.functions.ordering import rank_correlation
 from linkrank.functions import metrics, vectors
 from linkrank.operators.graph import top_by
 from linkrank.operators.pagerank import DAMPING, pagerank_step as damped_step
@@ -107,9 +108,8 @@ def compare_ranks(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.six_errors(_vector(spark, folder, NOVEMBER), _vector(spark, folder, DECEMBER))
 
 
-def snapshot_drift_series(spark: SparkSession, folder: str) -> DataFrame:
-    """The six metrics between every published vector and the one published before it."""
-    entries = _scores(spark, folder)
+def _neighbours(entries: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Pairs of consecutive dates, and the earlier and the later vector of each pair."""
     dates = entries.select("as_of").distinct()
     # One row per publication date: a small table, numbered in one window partition.
     pairs = dates.select(
@@ -118,9 +118,26 @@ def snapshot_drift_series(spark: SparkSession, folder: str) -> DataFrame:
     ).where(F.col("to_as_of").isNotNull())
     earlier = entries.join(pairs, entries.as_of == pairs.from_as_of).select("from_as_of", "to_as_of", "id", "value")
     later = entries.join(pairs, entries.as_of == pairs.to_as_of).select("from_as_of", "to_as_of", "id", "value")
+    return pairs, earlier, later
+
+
+def snapshot_drift_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The six metrics between every published vector and the one published before it."""
+    _, earlier, later = _neighbours(_scores(spark, folder))
     return metrics.six_errors(earlier, later, ["from_as_of", "to_as_of"])
 
 
+def rank_snapshot_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank correlation between every published vector and the one before it.
+
+    It tells whether the order of pages holds, whatever the size of the scores. NULL where a vector is empty.
+    """
+    pairs, earlier, later = _neighbours(_scores(spark, folder))
+    known = F.col("value").isNotNull()
+    found = rank_correlation(earlier.where(known), later.where(known), ["from_as_of", "to_as_of"])
+    return pairs.join(found, ["from_as_of", "to_as_of"], "left")
+
+
 def snapshot_rank_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The hundred indices whose score changed most from November to December."""
     old = _vector(spark, folder, NOVEMBER).select("id", F.col("value").alias("old_score"))
@@ -221,3 +238,18 @@ SELECT row_number() OVER (ORDER BY abs(change) DESC, id)::INTEGER AS position, i
 ) ORDER BY abs(change) DESC, id LIMIT 100
 """
 POWER_VS_SNAPSHOT_ERRORS_SQL = six_errors_sql(ranks_sql("power"), DECEMBER_SQL)
+RANK_SNAPSHOT_CORRELATION_SQL = f"""
+WITH dates AS (SELECT as_of AS from_as_of, lead(as_of) OVER (ORDER BY as_of) AS to_as_of
+               FROM (SELECT DISTINCT as_of FROM rank_snapshots)),
+pairs AS (SELECT * FROM dates WHERE to_as_of IS NOT NULL),
+sides AS (
+  SELECT from_as_of, to_as_of, id, sum(CASE WHEN as_of = from_as_of THEN value ELSE 0 END) AS a,
+         sum(CASE WHEN as_of = to_as_of THEN value ELSE 0 END) AS b
+  FROM pairs JOIN ({ENTRIES_SQL}) ON as_of IN (from_as_of, to_as_of) GROUP BY from_as_of, to_as_of, id),
+placed AS (
+  SELECT *, rank() OVER (PARTITION BY from_as_of ORDER BY a) + (count(*) OVER (PARTITION BY from_as_of, a) - 1) / 2.0 AS pa,
+         rank() OVER (PARTITION BY from_as_of ORDER BY b) + (count(*) OVER (PARTITION BY from_as_of, b) - 1) / 2.0 AS pb
+  FROM sides)
+SELECT p.from_as_of, p.to_as_of, CASE WHEN min(a) < max(a) AND min(b) < max(b) THEN corr(pa, pb) END AS correlation
+FROM pairs p LEFT JOIN placed USING (from_as_of, to_as_of) GROUP BY p.from_as_of, p.to_as_of
+"""

@@ -8,11 +8,12 @@ if two distinct labels share an id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.hashing import label_id
 from linkrank.functions.parsing import strip_space
+from linkrank.sources.edge_lines import fail_at
 
 LINE_KEY = ["source_file", "line_no"]
 
@@ -25,7 +26,10 @@ def classify_label_lines(label_text: DataFrame) -> DataFrame:
     Unicode form are not normalised.
     """
     # Rows that share a position are exact copies: a hash aggregate over all columns drops them.
-    lines = label_text.select(*LINE_KEY, "line").distinct()
+    return _classified(label_text.select(*LINE_KEY, "line").distinct())
+
+
+def _classified(lines: DataFrame) -> DataFrame:
     staged = (
         lines.withColumn("_fields", F.split(F.col("line"), "\t"))
         .withColumn("_src", strip_space(F.get(F.col("_fields"), 0)))
@@ -40,8 +44,7 @@ def classify_label_lines(label_text: DataFrame) -> DataFrame:
     kind = F.when(skipped, F.lit("skipped")).when(reason.isNotNull(), F.lit("bad")).otherwise(F.lit("edge"))
     with_kind = staged.withColumn("kind", kind).withColumn("_reason", reason)
     return with_kind.select(
-        *LINE_KEY,
-        "line",
+        *lines.columns,
         "kind",
         F.when(F.col("kind") == "edge", F.col("_src")).alias("src_label"),
         F.when(F.col("kind") == "edge", F.col("_dst")).alias("dst_label"),
@@ -49,16 +52,22 @@ def classify_label_lines(label_text: DataFrame) -> DataFrame:
     )
 
 
+def _numbered() -> list[Column | str]:
+    ids = [label_id(F.col(f"{end}_label")).alias(f"{end}_id") for end in ("src", "dst")]
+    return ["src_label", "dst_label", *ids]
+
+
 def labeled_edges(label_text: DataFrame) -> DataFrame:
     """Numbered edges of the good lines with their labels."""
     kinds = classify_label_lines(label_text).where(F.col("kind") == "edge")
-    return kinds.select(
-        *LINE_KEY,
-        "src_label",
-        "dst_label",
-        label_id(F.col("src_label")).alias("src_id"),
-        label_id(F.col("dst_label")).alias("dst_id"),
-    )
+    return kinds.select(*LINE_KEY, *_numbered())
+
+
+def checked_labeled_edges(lines: DataFrame) -> DataFrame:
+    """Numbered edges of ``lines`` (source_file, line), each read once; a bad line fails the job."""
+    kinds = _classified(lines).where(F.col("kind") != "skipped")
+    ok = F.col("kind") == "edge"
+    return kinds.where(F.when(ok, F.lit(True)).otherwise(fail_at("bad labelled edge", lines))).select(*_numbered())
 
 
 def bad_label_lines(label_text: DataFrame) -> DataFrame:
