@@ -118,7 +118,7 @@ def judge(
     removed lines, from 0), ``words_left`` and ``kept``.
 
     Lines compare without case and white space. Copies of a document count once, however many
-    there are: rows whose smallest and whose largest line hash agree are taken as one document.
+    there are: rows with the same set of lines are taken as one document.
     Null texts are empty and fail; null hosts form one host; repeated rows are each judged.
     """
     facts = stored(
@@ -131,7 +131,7 @@ def judge(
         "line-facts",
     ).withColumn("row", F.monotonically_increasing_id())
 
-    copies = F.xxhash64(F.array_min("line_hashes"), F.array_max("line_hashes"))
+    copies = F.xxhash64(F.sort_array(F.array_distinct("line_hashes")))
     common = stored(
         facts.select("host", copies.alias("copies"), F.explode(F.array_distinct("line_hashes")).alias("line"))
         .distinct()
