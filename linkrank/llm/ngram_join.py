@@ -182,10 +182,12 @@ def join_similar(
     common = docs.sparkSession.sparkContext.broadcast(_common_ngrams(rows, words, percent))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()  # equal sets in one task stand for each other, so only the first is dealt out
+        # Equal sets in one task stand for each other, so only the first that has an id is dealt out.
+        seen = set()
         for batch in batches:
             sizes, ranges, sums, checks, counts, firsts, known = [], [], [], [], [], [], []
-            for grams in ngram_sets(batch.column("text"), words):
+            has_id = batch.column("id").is_valid().to_pylist()
+            for usable, grams in zip(has_id, ngram_sets(batch.column("text"), words), strict=True):
                 sizes.append(len(grams))
                 ranges.append(size_range(len(grams), percent))
                 counts.append(group_counts(grams).tobytes())
@@ -195,7 +197,8 @@ def join_similar(
                 first, last = first_ngrams(grams if key not in seen else grams[:0], percent, common.value)
                 firsts.append(first)
                 known.append(last)
-                seen.add(key)
+                if usable:
+                    seen.add(key)
             edges = np.concatenate([[0], np.cumsum([len(first) for first in firsts])]).astype(np.int32)
             values = np.concatenate(firsts or [np.zeros(0, np.uint64)])
             yield pa.RecordBatch.from_arrays(
