@@ -1,70 +1,146 @@
-"""Removal of repeated runs of lines by winnowing.
+"""Removal of repeated passages by winnowing over words.
 
-Every stretch of neighbouring lines with at least ``min_words`` words is a window, and the smallest
-line hash of each window is selected as a fingerprint. Two equal runs of that size select the same
-fingerprint, so none is missed. Places that share a fingerprint are joined, their match is
-extended to both sides through all equal windows around it, and the lines of every later match are
-deleted. The first place, by document id and position, keeps its lines.
+Among any WIDTH neighbouring words, the one with the smallest hash is selected as an anchor, and the
+words from there on are its fingerprint. Two equal passages of ``min_words`` words select the same
+anchor, so none is missed, and only a small part of all words is compared across the corpus.
+
+Anchors that share a fingerprint are first compared with all words within their reach, which settles
+the inside of long matches. Where these words differ, every stretch of ``min_words`` words around the
+anchor is compared, which finds the ends of each match word by word. The first place, by document id and
+position, keeps its words; they are deleted in all later ones, within lines as well as across them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.llm.shared import by_sorting, row_key, spare_name, stored, text_or_empty
 
 MIN_WORDS = 50
 _DOCUMENT = ["id", "text_hash"]
+_POSITION = (1 << 32) - 1  # bits of a packed word that hold its position
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _word_hashes(text: Column) -> Column:
+    return F.transform(F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), F.lit(0)), lambda word: F.xxhash64(word))
+
+
+def _smallest_ahead(packed: Column, width: int) -> Column:
+    """For each item, the smallest of the ``width`` items from there on; ``width`` is a power of two."""
+    if width == 1:
+        return packed
+    half = width // 2
+    return _once(
+        _smallest_ahead(packed, half),
+        lambda items: F.zip_with(items, F.slice(items, half + 1, F.size(items)), lambda one, other: F.least(one, other)),
+    )
+
 
+def _anchors(hashes: Column, min_words: int) -> Column:
+    """The anchors of a text, as (low, high, fingerprint, content).
 
-def _windows(docs: DataFrame, id_column: str, text_column: str, min_words: int) -> DataFrame:
-    """The shortest stretches of at least ``min_words`` words that begin or end at each line."""
-    key = row_key(id_column, text_column)
-    lines = (
-        docs.select(key.alias("key"), F.posexplode(F.split(text_or_empty(text_column), "\n")))
-        .select(
-            "key.*",
-            F.col("pos").alias("line"),
-            F.xxhash64(F.lower(F.trim(F.translate("col", "\t\r", "  ")))).alias("hash"),
-            F.regexp_count("col", F.lit(r"\S+")).cast("long").alias("words"),
+    The stretches of ``min_words`` words within the words ``low`` to ``high`` select the anchor;
+    ``content`` is the hash of all these words.
+    """
+    width = 1 << max(0, (2 * min_words // 3).bit_length() - 1)
+    size = min_words - width + 1
+
+    def position(packed: Column) -> Column:
+        return packed.bitwiseAND(F.lit(_POSITION)).cast("int")
+
+    def begin(before: Column, packed: Column) -> Column:
+        """Where ``packed`` takes over: as it comes into reach, or as a smaller one falls behind."""
+        return F.when(packed < before, position(packed) - (width - 1)).when(packed > before, position(before) + 1)
+
+    def ranges(words: Column) -> Column:
+        packed = F.transform(words, lambda word, at: word.bitwiseAND(F.lit(~_POSITION)).bitwiseOR(at.cast("long")))
+        last = F.size(words) - min_words
+        return _once(
+            F.array_distinct(F.slice(_smallest_ahead(packed, width), 1, last + 1)),
+            lambda chosen: F.transform(
+                F.transform(
+                    chosen,
+                    lambda item, at: F.struct(
+                        position(item).alias("at"),
+                        F.coalesce(begin(F.get(chosen, at - 1), item), F.lit(0)).alias("low"),
+                        (F.coalesce(begin(item, F.get(chosen, at + 1)) - 1, last) + (min_words - 1)).alias("high"),
+                    ),
+                ),
+                lambda anchor: F.struct(
+                    anchor["low"].alias("low"),
+                    anchor["high"].alias("high"),
+                    F.xxhash64(F.slice(words, anchor["at"] + 1, size)).alias("fingerprint"),
+                    F.xxhash64(F.slice(words, anchor["low"] + 1, anchor["high"] - anchor["low"] + 1)).alias("content"),
+                ),
+            ),
         )
-        .filter("words > 0")
-        .repartition(*_DOCUMENT)
-        .groupBy(*_DOCUMENT, "line")  # repeated rows of one document
-        .agg(F.min("hash").alias("hash"), F.min("words").alias("words"))
+
+    return _once(hashes, lambda words: F.when(F.size(words) >= min_words, ranges(words)))
+
+
+def _shared_anchors(texts: DataFrame, min_words: int) -> DataFrame:
+    """The anchors whose fingerprint stands in several places; ``varied`` if the words around it differ."""
+    anchors = stored(texts.select("key.*", F.inline(_anchors(_word_hashes(F.col("text")), min_words))), "anchors")
+    place = F.xxhash64(*_DOCUMENT, "low")
+    shared = (
+        anchors.groupBy("fingerprint")
+        .agg(
+            (F.min(place) != F.max(place)).alias("shared"),
+            (F.min("content") != F.max("content")).alias("varied"),
+        )
+        .filter("shared")
+        .drop("shared")
     )
-    document = Window.partitionBy(*_DOCUMENT)
-    counted = lines.withColumn("upto", F.sum("words").over(document.orderBy("line"))).withColumn(
-        "before", F.col("upto") - F.col("words")
+    return stored(anchors.join(stored(shared, "shared-fingerprints"), "fingerprint"), "shared-anchors")
+
+
+def _windows(texts: DataFrame, anchors: DataFrame, min_words: int) -> DataFrame:
+    """The stretches of ``min_words`` words around varied anchors, of equal surroundings only the first."""
+    around = stored(
+        anchors.filter("varied")
+        .groupBy("fingerprint", "content")
+        .agg(F.min(F.struct(*_DOCUMENT, "low", "high")).alias("first"))
+        .groupBy("first.id", "first.text_hash")
+        .agg(F.collect_list(F.struct("first.low", "first.high", "fingerprint")).alias("anchors"))
+        .select(F.struct(*_DOCUMENT).alias("key"), "anchors"),
+        "varied-anchors",
     )
-    ahead = document.orderBy("before").rangeBetween(0, min_words - 1)
-    back = document.orderBy("upto").rangeBetween(1 - min_words, 0)
-
-    def stretch(frame, complete):
-        return F.when(
-            complete,
-            F.struct(
-                F.min("line").over(frame).alias("low"),
-                F.max("line").over(frame).alias("high"),
-                F.min("hash").over(frame).alias("fingerprint"),
-                F.xxhash64(F.collect_list("hash").over(frame)).alias("content"),
-            ),
+
+    def stretches(words: Column) -> Column:
+        return F.flatten(
+            F.transform(
+                "anchors",
+                lambda anchor: F.transform(
+                    F.sequence(anchor["low"], anchor["high"] - (min_words - 1)),
+                    lambda low: F.struct(
+                        low.alias("low"),
+                        (low + (min_words - 1)).alias("high"),
+                        anchor["fingerprint"].alias("fingerprint"),
+                        F.xxhash64(F.slice(words, low + 1, min_words)).alias("content"),
+                    ),
+                ),
+            )
         )
 
-    both = counted.select(
-        *_DOCUMENT,
-        stretch(ahead, F.max("upto").over(document) - F.col("before") >= min_words).alias("ahead"),
-        stretch(back, F.col("upto") >= min_words).alias("back"),
+    return texts.join(by_sorting(around), "key").select(
+        "key.*", F.inline(_once(_word_hashes(F.col("text")), stretches))
     )
-    found = F.array_distinct(F.array_compact(F.array("ahead", "back")))
-    return both.select(*_DOCUMENT, F.inline(found))
 
 
-def _deletions(windows: DataFrame) -> DataFrame:
-    """Ranges of lines that repeat an earlier place, as (id, text_hash, low, high)."""
+def _deletions(windows: DataFrame, min_words: int) -> DataFrame:
+    """Ranges of words that repeat an earlier place, as (id, text_hash, low, high).
+
+    Where a text repeats itself with an overlap, the first ``min_words`` words stay.
+    """
     place = F.struct(*_DOCUMENT, "low", "high")
-    # Windows on the same fingerprint of the same document say nothing about other places.
     shared = stored(
         windows.groupBy("fingerprint", "content")
         .agg(F.min(place).alias("first"), F.count("*").alias("places"))
@@ -73,7 +149,7 @@ def _deletions(windows: DataFrame) -> DataFrame:
         "shared-windows",
     )
     same_document = F.struct(*_DOCUMENT) == F.struct("first.id", "first.text_hash")
-    low = F.when(same_document, F.greatest("low", F.col("first.high") + 1)).otherwise(F.col("low"))
+    low = F.when(same_document, F.greatest("low", F.col("first.low") + min_words)).otherwise(F.col("low"))
     return (
         windows.join(shared, ["fingerprint", "content"])
         .filter(place != F.col("first"))
@@ -83,11 +159,11 @@ def _deletions(windows: DataFrame) -> DataFrame:
 
 
 def _merged(ranges: DataFrame) -> DataFrame:
-    """Overlapping ranges merged, as one list of disjoint ``runs`` per document."""
+    """Overlapping and adjoining ranges merged, as one list of disjoint ``runs`` per document."""
     order = Window.partitionBy(*_DOCUMENT).orderBy("low", "high")
     reached = F.max("high").over(order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        ranges.withColumn("opens", F.coalesce(F.col("low") > reached, F.lit(True)).cast("int"))
+        ranges.withColumn("opens", F.coalesce(F.col("low") > reached + 1, F.lit(True)).cast("int"))
         .withColumn("run", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*_DOCUMENT, "run")
         .agg(F.min("low").alias("low"), F.max("high").alias("high"))
@@ -96,35 +172,87 @@ def _merged(ranges: DataFrame) -> DataFrame:
     )
 
 
+def _without(text: Column, runs: Column) -> Column:
+    """``text``, which begins and ends with a line break, without the words in ``runs``.
+
+    Lines that lose all their words go as a whole. What is left of others stays on its line.
+    """
+
+    def has_break(part: Column) -> Column:
+        return F.contains(part, F.lit("\n"))
+
+    def joined(pieces: Column, start: Column, end: Column) -> Column:
+        return F.array_join(F.slice(pieces, start + 1, end - start), "")
+
+    def space(piece: Column) -> Column:
+        return F.regexp_extract(piece, r"^\s*", 0)
+
+    def between(pieces: Column, run: Column) -> Column:
+        """The white space that takes the place of a run and of the white space around it."""
+        before, after = space(pieces[run["low"]]), space(pieces[run["high"] + 1])
+        return (
+            F.when(
+                has_break(before) & has_break(after),
+                F.concat(F.regexp_extract(before, r"(?s)^.*\n", 0), F.regexp_extract(after, r"(?s)\n(.*)", 1)),
+            )
+            .when(has_break(before), before)
+            .when(has_break(after), after)
+            .when(has_break(joined(pieces, run["low"] + 1, run["high"] + 1)), F.lit("\n"))
+            .otherwise(after)
+        )
+
+    def rest(pieces: Column) -> Column:
+        """The text before the first run, then for each run what replaces it and the text up to the next."""
+        parts = F.transform(
+            runs,
+            lambda run, at: F.concat(
+                between(pieces, run),
+                F.regexp_replace(
+                    joined(pieces, run["high"] + 1, F.coalesce(F.get(runs, at + 1)["low"], F.size(pieces))), r"^\s+", ""
+                ),
+            ),
+        )
+        return F.concat(joined(pieces, F.lit(0), runs[0]["low"]), F.array_join(parts, ""))
+
+    # Each word with the white space before it, and the white space at the end.
+    return _once(F.regexp_extract_all(text, F.lit(r"\s*+\S++|\s++"), F.lit(0)), rest)
+
+
 def remove_repeated_runs(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = MIN_WORDS
 ) -> DataFrame:
-    """``docs`` without the runs of at least ``min_words`` words that repeat an earlier place.
+    """``docs`` without the passages of at least ``min_words`` words that repeat an earlier place.
 
-    All columns stay, and ``removed_lines`` (replacing a column of that name) counts the lines
-    taken from each text. Lines compare without case and outer white space. Null texts stay null.
-    Rows that agree in id and text are one document and are treated alike. A text that is wholly
-    a repeat becomes empty.
+    All columns stay, and ``removed_lines`` (replacing a column of that name) counts the lines by
+    which each text got shorter; a passage within a line counts none. Words compare without case,
+    whatever white space is between them. Null texts stay null. Rows that agree in id and text are
+    one document and are treated alike. A text that is wholly a repeat becomes empty.
     """
-    windows = stored(_windows(docs, id_column, text_column, min_words), "line-windows")
-    runs = _merged(_deletions(windows))
+    texts = docs.select(row_key(id_column, text_column).alias("key"), text_or_empty(text_column).alias("text"))
+    anchors = _shared_anchors(texts, min_words)
+    windows = stored(_windows(texts, anchors, min_words), "word-windows")
+    runs = _merged(_deletions(anchors, min_words).union(_deletions(windows, min_words)))
     key, found = spare_name(docs, "row_key"), spare_name(docs, "runs")
     runs = stored(runs.select(F.struct(*_DOCUMENT).alias(key), F.col("runs").alias(found)), "repeated-runs")
 
-    lines = F.split(F.col(f"`{text_column}`"), "\n")
-    starts = F.concat(F.array(F.lit(0)), F.transform(found, lambda run: run["high"] + 1))
-    ends = F.concat(F.transform(found, lambda run: run["low"]), F.array(F.size(lines)))
-    kept = F.flatten(
-        F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))
+    text = F.col(f"`{text_column}`")
+    whole = F.concat(F.lit("\n"), text.cast("string"), F.lit("\n"))
+    breaks = F.lit("\n")
+    result = F.when(
+        F.col(found).isNotNull(),
+        _once(
+            _without(whole, F.col(found)),
+            lambda left: F.struct(
+                F.substring(left, F.lit(2), F.length(left) - 2).alias("text"),
+                (F.regexp_count(whole, breaks) - F.regexp_count(left, breaks)).cast("long").alias("lines"),
+            ),
+        ),
     )
-    removed = F.aggregate(found, F.lit(0), lambda total, run: total + run["high"] - run["low"] + 1)
     return (
         docs.withColumn(key, row_key(id_column, text_column))
         .join(by_sorting(runs), key, "left")
-        .withColumn(
-            text_column,
-            F.when(F.col(found).isNull(), F.col(f"`{text_column}`")).otherwise(F.array_join(kept, "\n")),
-        )
-        .withColumn("removed_lines", F.coalesce(removed, F.lit(0)).cast("long"))
+        .withColumn(found, result)
+        .withColumn(text_column, F.when(F.col(found).isNull(), text).otherwise(F.col(found)["text"]))
+        .withColumn("removed_lines", F.coalesce(F.col(found)["lines"], F.lit(0).cast("long")))
         .drop(key, found)
     )
