@@ -1,7 +1,8 @@
 """Finding personal data by patterns, and by contexts learnt from what the patterns find.
 
 Plain patterns find addresses, numbers and cards wherever they stand; these are the seeds. The two
-words before a seed form a lexical pattern. Patterns and the identifiers they precede form a graph
+words before a seed form a lexical pattern; the text start or another identifier can stand for the
+first of them. Patterns and the identifiers they precede form a graph
 that is scored in rounds: a pattern is trusted as far as its identifiers are, and an identifier as
 far as its patterns are. Patterns of high trust then mark identifiers that no plain pattern knows.
 """
@@ -27,6 +28,7 @@ KINDS = list(PATTERNS)
 TOKEN = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
 _IP = r"^(0*(25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})(\.|$)){4}"
 CONTEXT = 60  # characters before a token in which its two words are looked for
+START, IDENTIFIER = "@start", "@identifier"  # in contexts; no word between tokens holds an @
 ROUNDS = 3
 LEAST_SUPPORT = 5
 LEAST_TRUST = 0.8
@@ -63,15 +65,18 @@ def _places(facts: DataFrame) -> DataFrame:
     order = Window.partitionBy("row", "kind").orderBy("number")
     size = F.length("item.match")
     end = F.sum(F.col("item.gap.size") + size).over(order)
+    marker = F.when(F.col("number") == 0, F.lit(START)).otherwise(F.lit(IDENTIFIER))
+    whole_gap = (F.col("kind") == "token") & (F.col("item.gap.size") <= CONTEXT)
+    tail = F.when(whole_gap, F.concat_ws(" ", marker, "item.gap.tail")).otherwise(F.col("item.gap.tail"))
     return each.select(
-        "row", "kind", (end - size).alias("start"), end.alias("end"), "item.match", F.col("item.gap.tail").alias("tail")
+        "row", "kind", (end - size).alias("start"), end.alias("end"), "item.match", tail.alias("tail")
     ).filter(_valid(F.col("kind"), F.col("match")))
 
 
 def _tokens_with_seeds(places: DataFrame) -> DataFrame:
-    """Tokens outside the seeds, with the kind of the seed that begins in them, if any."""
+    """Tokens outside the seeds; where a seed begins in one, its kind and its whole match."""
     is_token = F.col("kind") == "token"
-    seed = F.when(~is_token, F.struct("start", "kind"))
+    seed = F.when(~is_token, F.struct("start", "kind", "match"))
     forward = Window.partitionBy("row").orderBy("start", F.when(is_token, 1).otherwise(0), "end")
     backward = Window.partitionBy("row").orderBy(F.col("start").desc(), F.when(is_token, 1).otherwise(0), "end")
     covered = F.max(F.when(~is_token & (F.col("start") < F.col("end")), F.col("end"))).over(
@@ -79,12 +84,19 @@ def _tokens_with_seeds(places: DataFrame) -> DataFrame:
     )
     following = F.last(seed, ignorenulls=True).over(backward.rowsBetween(Window.unboundedPreceding, 0))
     begins = F.when(following["start"] < F.col("end"), following)
-    words = F.regexp_extract(F.lower("tail"), r"(\S+)\s+(\S+)\s*$", 0)
+    words = F.trim(F.regexp_replace(F.regexp_extract(F.lower("tail"), r"(\S+\s+)?\S+\s*$", 0), r"\s+", " "))
+    # In a list of identifiers, the word before the list is the context of all but the first.
+    word = F.substring_index(words, " ", -1)
+    label = F.when(is_token & ~F.contains(word, F.lit("@")), word)
+    nearest = F.last(label, ignorenulls=True).over(forward.rowsBetween(Window.unboundedPreceding, 0))
+    listed = F.concat_ws(" ", nearest, F.when(nearest.isNotNull(), F.lit(IDENTIFIER)))
+    context = F.when(label.isNotNull(), words).otherwise(listed)
     return (
         places.withColumn("covered", covered)
         .withColumn("begins", begins)
+        .withColumn("context", context)
         .filter(is_token & ((F.col("begins.start") == F.col("start")) | F.col("covered").isNull() | (F.col("covered") <= F.col("start"))))
-        .select("row", "start", "end", "match", F.trim(words).alias("context"), F.col("begins.kind").alias("seed"))
+        .select("row", "start", "end", F.coalesce("begins.match", "match").alias("match"), "context", F.col("begins.kind").alias("seed"))
         .filter("context != ''")
     )
 
@@ -121,11 +133,14 @@ def _trusted_contexts(tokens: DataFrame) -> DataFrame:
 
 def _discovered(tokens: DataFrame) -> DataFrame:
     """Identifiers that no plain pattern finds, in contexts that are trusted: row, kind, start, end."""
-    core = F.regexp_extract("match", r"[0-9A-Za-z@+](.*[0-9A-Za-z])?", 0)
+    core = F.regexp_extract("match", r"[\p{L}\p{N}@+](.*[\p{L}\p{N}])?", 0)
     start = F.col("start") + F.instr("match", core) - 1
+    is_number = F.regexp_count("match", F.lit("[0-9]")) >= 4
+    is_address = F.regexp_like("match", F.lit(r"[\p{L}\p{N}]@[\p{L}\p{N}]"))
     return (
-        tokens.filter(F.col("seed").isNull() & (F.regexp_count("match", F.lit("[0-9]")) >= 4))
+        tokens.filter(F.col("seed").isNull() & (is_number | is_address))
         .join(_trusted_contexts(tokens), "context")
+        .filter(is_number | (F.col("kind") == "email"))
         .select("row", "kind", start.alias("start"), (start + F.length(core)).alias("end"))
     )
 
