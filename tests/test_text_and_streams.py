@@ -13,7 +13,7 @@ from linkrank.operators.pagerank import POWER, iterate_ranks
 from linkrank.plans.comparisons import write_ranks_to, write_report_to
 from linkrank.sources import edge_lines, label_lines
 from linkrank.streaming import jobs
-from linkrank.plans import crawl
+from linkrank.plans import crawl, dumps
 
 LINES = "source_file string, line_no bigint, line string"
 
@@ -170,3 +170,10 @@ def test_edge_ingest_drops_redelivered_positions(spark, sf001):
     want = sorted(tuple(r) for r in edge_lines.edge_text_edges(lines).collect())
     assert got == want
     assert jobs.ingested_quarantine(spark, out).count() == edge_lines.edge_text_bad_lines(lines).count()
+
+
+def test_report_job_writes_ranks_in_parallel(spark, sf001, out_dir):
+    outs = [os.path.join(out_dir, name) for name in ("power", "static", "report", "quarantine")]
+    assert dumps.power_vs_static_error_report_job(spark, sf001, *outs).count() == 6
+    parts = [sum(name.startswith("part-") for name in os.listdir(out)) for out in outs[:3]]
+    assert parts[0] > 1 and parts[1] > 1 and parts[2] == 1
