@@ -39,7 +39,7 @@ def test_unseen_spellings_are_found_and_clean_texts_left_alone(spark, odd_docs,
 
 def test_subwords_of_a_text():
     first, second, third, empty = toxicity.subwords(pa.array(["An Ox!", "ox an\nox", "no", None]))
-    assert len(first) == 2 * (1 + 1)  # " an", "an ", " an " and the same of "ox"
+    assert len(first) == 6  # " an", "an ", " an " and those of "ox"
     assert set(first) == set(second)
     assert not set(first) & set(third)
     assert len(empty) == 0
