@@ -50,7 +50,7 @@ def arriving(spark: SparkSession, folder: str, name: str, *, files_per_batch: in
     return reader.parquet(folder)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, mode: str) -> None:
+def run_batches(stream: DataFrame, handler, checkpoint: str, mode: str) -> None:
     query = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(handler)
@@ -82,7 +82,7 @@ def ingest_edge_text(spark: SparkSession, source: DataFrame, out: str) -> None:
         )
         batch.unpersist()
 
-    _run(kinds, handle, f"{out}/_checkpoint", "append")
+    run_batches(kinds, handle, f"{out}/_checkpoint", "append")
 
 
 def ingested_edges(spark: SparkSession, out: str) -> DataFrame:
@@ -103,7 +103,7 @@ def maintain_out_degrees(spark: SparkSession, source: DataFrame, out: str) -> No
         .groupBy(F.col("src").alias("id"))
         .agg(F.count(F.lit(1)).alias("out_degree"))
     )
-    _run(counts, lambda batch, batch_id: write_batch(batch, f"{out}/out_degrees", batch_id), f"{out}/_checkpoint", "update")
+    run_batches(counts, lambda batch, batch_id: write_batch(batch, f"{out}/out_degrees", batch_id), f"{out}/_checkpoint", "update")
 
 
 def current_out_degrees(spark: SparkSession, out: str) -> DataFrame:
@@ -137,7 +137,7 @@ def maintain_daily_link_counts(spark: SparkSession, source: DataFrame, out: str,
         counts = days.select(utc_day("window.start"), "src", "edge_rows", "null_dst_rows")
     else:
         counts = source.groupBy(utc_day("crawled_at"), "src").agg(*numbers)
-    _run(counts, lambda batch, batch_id: write_batch(batch, f"{out}/day_sources", batch_id), f"{out}/_checkpoint", "update")
+    run_batches(counts, lambda batch, batch_id: write_batch(batch, f"{out}/day_sources", batch_id), f"{out}/_checkpoint", "update")
 
 
 def current_daily_link_counts(spark: SparkSession, out: str) -> DataFrame:

@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["links", "vertex_info", "rank_snapshots", "edge_text", "label_text", "pages"]
+TABLES = ["links", "vertex_info", "rank_snapshots", "edge_text", "label_text", "pages", "recrawl_links"]
 
 
 def duck_result(folder: str, sql: str) -> pd.DataFrame:

@@ -1,9 +1,11 @@
 """Edge-list and labelled text, text sinks, resumable ranking and streaming restarts."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from linkrank.operators.layout import LinkGraph
 from linkrank.operators.pagerank import POWER, iterate_ranks
 from linkrank.plans.comparisons import write_ranks_to, write_report_to
 from linkrank.sources import edge_lines, label_lines
-from linkrank.streaming import jobs
+from linkrank.streaming import jobs, silences
 from linkrank.plans import crawl, dumps
 
 LINES = "source_file string, line_no bigint, line string"
@@ -55,9 +57,9 @@ def test_lenient_grammar(spark):
 
 def test_strict_readers_fail_naming_the_line(spark):
     df = spark.createDataFrame(DUMP, LINES)
-    with pytest.raises(Exception, match=r"a\.tsv:1"):
+    with pytest.raises(Exception, match=r"a\.tsv:(1|4|5|6|7|9|10|12)\b"):  # any bad line, whichever task fails first
         edge_lines.read_tsv_edges(df).collect()
-    with pytest.raises(Exception, match=r"a\.tsv:(6|7|9|10|12)"):
+    with pytest.raises(Exception, match=r"a\.tsv:(6|7|9|10|12)\b"):
         edge_lines.read_edge_list(df).collect()
     clean = spark.createDataFrame([("b.tsv", 1, "0\t1"), ("b.tsv", 2, "1\t0\tx"), ("b.tsv", 3, "1\t0")], LINES)
     assert sorted(tuple(r) for r in edge_lines.read_tsv_edges(clean).collect()) == [(0, 1, 1.0), (1, 0, 1.0), (1, 0, 1.0)]
@@ -156,6 +158,28 @@ def test_out_degree_stream_survives_restart(spark, sf001):
     assert sorted(tuple(r) for r in days.collect()) == sorted(tuple(r) for r in batch.collect())
 
 
+def test_silences_are_revised_by_late_rows_and_survive_restarts(spark):
+    """Made-up signs of two hosts arrive in three files, the job stopping after each."""
+    start = dt.datetime(2026, 5, 1)
+    hosts = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, None)], "id bigint, host string")
+    folder, out = tempfile.mkdtemp(prefix="linkrank-signs-"), tempfile.mkdtemp(prefix="linkrank-silences-")
+    # (page, hours after the start); the last file is late news.
+    arrivals = [[(1, 0), (3, 1), (2, 100)], [(4, 190), (9, 200)], [(1, 50), (3, 72), (3, 150), (2, 100)]]
+    reports = [
+        {("a", 0, 100), ("b", 1, None)},
+        {("a", 0, 100), ("a", 100, None), ("b", 1, None)},
+        {("a", 100, None), ("b", 72, 150)},
+    ]
+    for number, (rows, expected) in enumerate(zip(arrivals, reports, strict=True)):
+        times = [(page, start + dt.timedelta(hours=hours)) for page, hours in rows]
+        table = pa.table({"src": [page for page, _ in times], "crawled_at": pa.array([t for _, t in times], pa.timestamp("us", "UTC"))})
+        pq.write_table(table, os.path.join(folder, f"links-{number}.parquet"))
+        silences.watch_hosts(spark, jobs.arriving(spark, folder, "links"), hosts, out)
+        found = silences.silences(spark, out).collect()
+        hours = [[t and (t - start).total_seconds() / 3600 for t in row[1:]] for row in found]
+        assert {(row.host, *when) for row, when in zip(found, hours, strict=True)} == expected
+
+
 def test_edge_ingest_drops_redelivered_positions(spark, sf001):
     table, folder, step, names = _arrivals(os.path.join(sf001, "edge_text.parquet"), "edge_text", 2)
     out = tempfile.mkdtemp(prefix="linkrank-ingest-")
