@@ -31,7 +31,8 @@ def connected(links: DataFrame, left: str, right: str) -> DataFrame:
         both = edges.select(F.col("high").alias("node"), F.col("low").alias("other")).union(
             edges.select(F.col("low").alias("node"), F.col("high").alias("other"))
         )
-        least = both.groupBy("node").agg(F.min("other").alias("least"))
+        # Stored, so that both sides are shuffled on their own and the many links of one node can be split.
+        least = stored(both.groupBy("node").agg(F.min("other").alias("least")), "least-neighbours")
         large = (
             both.join(least, "node")
             .filter("other > node")

@@ -5,11 +5,12 @@ counts, and the overlap of two documents is at most the sum of the smaller count
 R-tree keeps the largest counts below every node, so one such sum rules out a whole branch; pairs
 that survive are compared exactly.
 
-A single tree cannot hold a large corpus, so documents are first dealt to small sets that no link
-leaves. Put all n-grams in one order: linked documents share so many that they share one among the
-first few of each. Documents that meet there are candidates, and connected candidates are searched
-together. N-grams found in several documents, such as those of quoted passages, come last in the order,
-so a passage alone brings few documents together. The order decides the work, never the links.
+A single tree cannot hold a large corpus, so documents are first dealt to small sets that no link leaves.
+Where the wanted similarity is high, every set of n-grams is cut into more parts than linked sets can differ in
+n-grams. One part is then the same in both, and documents meet at equal parts. Documents that only share a passage have
+none. At lower similarities such parts would hold next to nothing, so documents meet at single n-grams instead:
+with all n-grams in one order, linked documents share one among the first few of each. N-grams found in several
+documents, such as those of quoted passages, come last. Either way the meetings decide the work, never the links.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ FANOUT = 16  # children of a tree node
 SLICE = 1_000_000  # n-grams of candidates searched in one task, twice
 POINTS = 4096  # points searched in one task, twice
 MOST_COMMON = 1 << 20  # common n-grams sent to every task: 8 MB at most
+FULL_PART = 6  # n-grams that an average part must hold for documents to meet at equal parts
 SALTS = 64  # parts of the documents that meet at one common n-gram
 SIGNED = (
     "id bigint, size bigint, size_range int, set_sum bigint, set_check bigint, counts binary, "
@@ -49,7 +51,8 @@ def ngram_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
         grams = windows(word, words)
         for low, high in pairwise(np.searchsorted(starts, texts.edges)):
             if high - low >= words:
-                yield np.unique(grams[low : high - words + 1])
+                found = np.sort(grams[low : high - words + 1])
+                yield found[np.concatenate([[True], found[1:] != found[:-1]])]
             elif high > low:
                 yield hashes(word, None, np.array([low]), np.array([high]))
             else:
@@ -78,6 +81,30 @@ def first_ngrams(grams: np.ndarray, percent: int, common: np.ndarray) -> tuple[n
     return np.concatenate([rare, rest]), len(rest)
 
 
+def meets_at_parts(percent: int) -> bool:
+    """Whether the parts of a set that is cut up for this similarity hold enough n-grams on average."""
+    return percent * percent * (100 + percent) >= FULL_PART * 20_000 * (100 - percent)
+
+
+def parts(grams: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of the parts of a set; a set linked to it has at least one of them too.
+
+    Linked sets lie in the same range of sizes or in neighbouring ones, so each set is cut up twice: for it and the
+    range below, and for it and the range above. The largest size of the two ranges gives the number of parts.
+    """
+    start, after = 1, 100 // percent + 1
+    while after <= len(grams):
+        start, after = after, after * 100 // percent + 1
+    found = []
+    for top in {after - 1 if start > 1 else 0, after * 100 // percent} - {0}:
+        count = 2 * top * (100 - percent) // (100 + percent) + 1
+        number = np.arange(count, dtype=np.uint64)
+        held = np.zeros(count, np.uint64)
+        np.add.at(held, ((grams >> np.uint64(32)).astype(np.uint32) % np.uint32(count)), grams)
+        found.append(mix(held + mix(number + (np.uint64(top) << np.uint64(32)))))
+    return np.concatenate(found) if len(grams) else grams
+
+
 def enough(common: np.ndarray | int, left: int, right: np.ndarray | int, percent: int):
     """Whether sets of these sizes with so much in common have the wanted Jaccard similarity."""
     return common * (100 + percent) >= percent * (left + right)
@@ -179,7 +206,8 @@ def join_similar(
     """
 
     rows = docs.select(F.col(f"`{id_column}`").cast("bigint").alias("id"), text_or_empty(text_column).alias("text"))
-    common = docs.sparkSession.sparkContext.broadcast(_common_ngrams(rows, words, percent))
+    by_parts = meets_at_parts(percent)
+    common = docs.sparkSession.sparkContext.broadcast(None if by_parts else _common_ngrams(rows, words, percent))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Equal sets in one task stand for each other, so only the first that has an id is dealt out.
@@ -191,10 +219,11 @@ def join_similar(
                 sizes.append(len(grams))
                 ranges.append(size_range(len(grams), percent))
                 counts.append(group_counts(grams).tobytes())
-                sums.append(np.add.reduce(mix(grams)))
-                checks.append(np.add.reduce(mix(grams ^ np.uint64(0x5851F42D4C957F2D))))
+                sums.append(np.add.reduce(grams))
+                checks.append(np.add.reduce(grams * (grams >> np.uint64(32))))
                 key = (int(sums[-1]), int(checks[-1]))
-                first, last = first_ngrams(grams if key not in seen else grams[:0], percent, common.value)
+                new = grams if key not in seen else grams[:0]
+                first, last = (parts(new, percent), 0) if by_parts else first_ngrams(new, percent, common.value)
                 firsts.append(first)
                 known.append(last)
                 if usable:
@@ -227,7 +256,8 @@ def join_similar(
     equal = usable.join(repeated, same).select("id", F.col("first").alias("other"))
 
     candidates = stored(connected(_meetings(signed), "id", "other"), "candidates")
-    candidates = _split_by_points(signed, candidates, percent)
+    if not by_parts:
+        candidates = _split_by_points(signed, candidates, percent)
     similar = _search(rows, signed, candidates, words, percent)
     components = stored(connected(similar.union(equal), "id", "other"), "ngram-components")
     return signed.join(components, "id", "left").select(
@@ -297,13 +327,13 @@ def _split_by_points(signed: DataFrame, candidates: DataFrame, percent: int) ->
 
 
 def _search(rows: DataFrame, signed: DataFrame, candidates: DataFrame, words: int, percent: int) -> DataFrame:
-    """Exact links, as (id, other), within each set of connected candidates.
+    """Exact links, as (id, other), that connect what is linked within each set of candidates.
 
-    A set beyond SLICE n-grams is cut into slices, and every pair of slices is searched in its
-    own task, so no task holds more than two of them.
+    A set beyond SLICE n-grams is cut into slices. Each is searched on its own, together with the set's first
+    document, through which most copies of one text are connected already. What is then not connected to the
+    largest group of its set is searched against all slices. So the work grows with the size of a set, and no task
+    holds more than two slices.
     """
-    sized = candidates.join(signed.select("id", "size"), "id")
-    dealt = stored(_in_slices(sized, ["component"], F.ceil(F.sum("size") / SLICE)), "candidate-slices")
 
     def search(frame: pd.DataFrame) -> pd.DataFrame:
         sets = list(ngram_sets(pa.array(frame["text"], pa.string()), words))
@@ -311,11 +341,52 @@ def _search(rows: DataFrame, signed: DataFrame, candidates: DataFrame, words: in
         ids = frame["id"].to_numpy()[order]
         sets = [sets[i] for i in order]
         counts = same_groups([group_counts(grams) for grams in sets])
-        return pd.DataFrame({"id": ids, "other": ids[linked(counts, percent, sets)]})
-
-    return (
-        rows.join(by_sorting(dealt), "id")
-        .select("id", "text", "component", "pair")
-        .groupBy("component", "pair")
-        .applyInPandas(search, "id bigint, other bigint")
+        links = pd.DataFrame({"id": ids, "other": ids[linked(counts, percent, sets)]})
+        return links[links["id"] != links["other"]]
+
+    def searched(dealt: DataFrame) -> DataFrame:
+        found = (
+            rows.join(by_sorting(stored(dealt, "candidate-slices")), "id")
+            .select("id", "text", "component", "task")
+            .groupBy("component", "task")
+            .applyInPandas(search, "id bigint, other bigint")
+        )
+        return stored(found, "exact-links")
+
+    def slices(size: str) -> Column:
+        return F.ceil(F.sum(size) / SLICE).cast("int")
+
+    def own(count: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+
+    # An id on several rows stands for all their texts.
+    sizes = signed.filter("id IS NOT NULL").groupBy("id").agg(F.sum("size").alias("size"))
+    sized = stored(candidates.join(sizes, "id"), "candidate-sizes")
+    sets = stored(sized.groupBy("component").agg(slices("size").alias("slices"), F.min("id").alias("head")), "candidate-sets")
+    in_slices = sized.join(sets, "component")
+    task = F.when(F.col("id") == F.col("head"), F.sequence(F.lit(0), F.col("slices") - 1)).otherwise(F.array(own("slices")))
+    links = searched(in_slices.select("id", "component", F.explode(task).alias("task")))
+
+    large = in_slices.filter("slices > 1")
+    if large.isEmpty():
+        return links
+    groups = stored(
+        large.join(connected(links, "id", "other").withColumnRenamed("component", "linked"), "id", "left").select(
+            "id", "component", "size", "slices", F.coalesce("linked", "id").alias("linked")
+        ),
+        "linked-groups",
+    )
+    totals = groups.groupBy("component", "linked").agg(F.sum("size").alias("total"))
+    largest = totals.groupBy("component").agg(F.max_by("linked", F.struct("total", "linked")).alias("largest"))
+    groups = groups.join(stored(largest, "largest-groups"), "component")
+    loose = groups.filter("linked != largest")
+    rest = stored(loose.groupBy("component").agg(slices("size").alias("loose_slices")), "loose-slices")
+    # Task (i, j) holds slice i of what is loose and slice j of the whole set.
+    against = groups.join(rest, "component").select(
+        "id", "component", F.explode(F.sequence(F.lit(0), F.col("loose_slices") - 1)).alias("i"), own("slices").alias("j")
+    )
+    spread = loose.join(rest, "component").select(
+        "id", "component", own("loose_slices").alias("i"), F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("j")
     )
+    dealt = against.union(spread).distinct().select("id", "component", (F.col("i").cast("bigint") * (1 << 32) + F.col("j")).alias("task"))
+    return links.union(searched(dealt))
