@@ -33,7 +33,7 @@ def _list(field: str, role: str, text: str) -> Layout:
 
 
 def _pair(question: str, answer: str, *more: str) -> Layout:
-    asked = f"concat_ws('\\n\\n', {', '.join((question, *more))})"
+    asked = f"concat_ws('\\n\\n', {', '.join((question, *[f"nullif({field}, '')" for field in more]))})"
     return Layout((question, answer, *more), f"array({_turn("'user'", asked)}, {_turn("'assistant'", answer)})")
 
 
@@ -46,6 +46,7 @@ LAYOUTS = (
     _pair("instruction", "output"),
     _pair("instruction", "output", "input"),
 )
+KNOWN = {path for layout in LAYOUTS for path in layout.paths}
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant"}
 TURN_END = "</turn>\n"
 
@@ -63,15 +64,18 @@ def _fingerprint(paths: list[Column]) -> Column:
 
 
 def layout_fingerprint(records: DataFrame, id_column: str) -> Column:
-    """Hash of the sorted field paths of the columns that a record fills, but for its id."""
+    """Hash of the sorted field paths of the columns that a record fills.
+
+    Its id and fields that no mapping knows, such as a source or a date, tell nothing about the layout.
+    """
     return _fingerprint(
         [
             F.when(
                 F.col(f"`{field.name}`").isNotNull(),
-                F.array(*[F.lit(path) for path in _paths(field.name, field.dataType)]),
+                F.array(*[F.lit(path) for path in _paths(field.name, field.dataType) if path in KNOWN]),
             )
             for field in records.schema
-            if field.name != id_column
+            if field.name != id_column and not KNOWN.isdisjoint(_paths(field.name, field.dataType))
         ]
         or [F.array().cast("array<string>")]
     )

@@ -94,8 +94,9 @@ def pack(
         return frame
 
     dealt = F.pmod(F.xxhash64("doc_id", "start", "ids_crc32", F.lit("pack")), F.lit(groups))
-    return (
-        cut.withColumn("pack_group", dealt)
-        .groupBy("pack_group")
-        .applyInPandas(fill, PIECES + ", sequence_id bigint, offset bigint")
+    # pandas would turn a column of ids with nulls into floats, which round large ids.
+    whole = cut.withColumn("pack_group", dealt).withColumns(
+        {"has_id": F.col("doc_id").isNotNull(), "doc_id": F.coalesce("doc_id", F.lit(0))}
     )
+    packed = whole.groupBy("pack_group").applyInPandas(fill, PIECES + ", has_id boolean, sequence_id bigint, offset bigint")
+    return packed.withColumn("doc_id", F.when(F.col("has_id"), F.col("doc_id"))).drop("has_id")

@@ -61,6 +61,14 @@ def test_layouts_become_the_same_turns(spark):
     assert found[7].turns == [("", "")]
 
 
+def test_other_fields_do_not_hide_a_layout(spark):
+    # Made-up instruction data with an empty input and a source.
+    rows = [(1, "Add.", "3", "", "web", 5), (2, "Add.", "3", "1 and 2", None, None)]
+    records = spark.createDataFrame(rows, "id int, instruction string, output string, input string, source string, year int")
+    turns = chat_format.format_chats(records, "id").select("id", chat_format.read_turns(F.col("formatted")))
+    assert dict(turns.collect()) == {1: [("user", "Add."), ("assistant", "3")], 2: [("user", "Add.\n\n1 and 2"), ("assistant", "3")]}
+
+
 def test_turn_tables(spark):
     schema = "conv_id bigint, turn bigint, role string, text string, messages string"
     rows = [(1, 1, "assistant", "b", "m"), (1, 0, "user", "a", None), (None, None, None, None, None), (1, 0, "user", "a", None)]
