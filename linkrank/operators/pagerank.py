@@ -82,9 +82,11 @@ def pagerank_step(graph: LinkGraph, x: DataFrame, damping: float = DAMPING) -> D
     """One damped power step applied to the vector ``x`` (id, value), given on the probability scale.
 
     Entries of ``x`` for ids that are not vertices are ignored and missing vertices count as 0.
-    The teleport term assumes ``x`` sums to 1, as the step does not renormalise.
+    The teleport term assumes ``x`` sums to 1, as the step does not renormalise. An empty graph gives no rows.
     """
     damping = check_damping(damping)
+    if graph.n == 0:
+        return graph.vertices.select("id", F.lit(0.0).alias("value"))
     state = graph.vertices.join(x.select("id", "value"), "id", "left").select(
         "id", "out_degree", "fanout", F.coalesce("value", F.lit(0.0)).alias("value")
     )

@@ -33,8 +33,10 @@ def compare_methods(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def static_vs_power_gap_by_step(spark: SparkSession, folder: str, max_steps: int = STEPS) -> DataFrame:
-    """The six errors between power and static ranks after each step count 1..max_steps."""
+    """The six errors between power and static ranks after each step count 1..max_steps; none for an empty graph."""
     graph = crawl_graph(spark, folder)
+    if graph.n == 0:
+        return spark.createDataFrame([], "k int, metric string, value double")
     power = iterate_ranks(graph, POWER, steps=max_steps, keep_steps=True)
     static = iterate_ranks(graph, STATIC, steps=max_steps, keep_steps=True)
     a = b = None

@@ -4,7 +4,8 @@ import datetime as dt
 
 import pytest
 
-from linkrank.plans import crawl, snapshots
+from linkrank.operators import pagerank
+from linkrank.plans import comparisons, crawl, snapshots
 from linkrank.sources.edge_lines import read_edge_list, read_tsv_edges
 from linkrank.streaming import jobs
 
@@ -56,3 +57,11 @@ def test_days_are_closed_after_the_allowed_lateness(spark, out_dir):
         )
     days = {row.day.isoformat(): row.edge_rows for row in jobs.current_daily_link_counts(spark, f"{out_dir}/state").collect()}
     assert days == {"2026-12-20": 1, "2026-12-21": 1}
+
+
+def test_an_empty_graph_gives_empty_tables(spark, out_dir):
+    schema = "src bigint, dst bigint, weight double, crawled_at timestamp, ingested_at timestamp"
+    spark.createDataFrame([], schema).write.parquet(f"{out_dir}/links.parquet")
+    assert comparisons.static_vs_power_gap_by_step(spark, out_dir).count() == 0
+    graph = crawl.crawl_graph(spark, out_dir)
+    assert pagerank.pagerank_step(graph, spark.createDataFrame([(1, 1.0)], "id bigint, value double")).count() == 0
