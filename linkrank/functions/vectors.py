@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkrank import storage
+
 
 def scale(x: DataFrame, factor: float, by: Sequence[str] = ()) -> DataFrame:
     """``factor * x``; every index is kept, zero entries included."""
@@ -85,6 +87,7 @@ def normalize(x: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         # One row: a broadcast of a proven size.
         joined = x.crossJoin(F.broadcast(total))
     else:
-        total = x.groupBy(*by).agg(F.sum("value").alias("total"))
+        # One row per vector. Its size is known once it is stored, and few vectors then need no shuffle of the entries.
+        total = storage.stored(x.groupBy(*by).agg(F.sum("value").alias("total")), "vector-totals")
         joined = x.join(total, list(by))
     return joined.select(*by, "id", F.try_divide(F.col("value"), F.col("total")).alias("value"))

@@ -31,7 +31,8 @@ def encode_labeled_edges(spark: SparkSession, folder: str, out: str | None = Non
     out = out or storage.new_run_folder(spark, "labelled-edges")
     text = _lines(spark, folder)
     label_lines.bad_label_lines(text).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    edges = label_lines.labeled_edges(text)
+    label_lines.labeled_edges(text).write.mode("errorifexists").parquet(f"{out}/edges")
+    edges = spark.read.parquet(f"{out}/edges")
     write_dictionary(edges, f"{out}/dictionary")
     return edges
 
@@ -54,7 +55,7 @@ def labeled_graph_ranks(spark: SparkSession, folder: str, out: str | None = None
     out = out or storage.new_run_folder(spark, "labelled-ranks")
     text = _lines(spark, folder)
     label_lines.bad_label_lines(text).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    edges = label_lines.labeled_edges(text)
+    edges = storage.stored(label_lines.labeled_edges(text), "labelled-edges")
     dictionary = write_dictionary(edges, f"{out}/dictionary")
     graph = LinkGraph.build(edges.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst")))
     ranks = iterate_ranks(graph, STATIC, steps=STEPS).ranks

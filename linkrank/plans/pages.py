@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank import storage
 from linkrank.functions.hashing import label_id
 from linkrank.operators.layout import LinkGraph
 from linkrank.operators.pagerank import POWER, iterate_ranks
@@ -18,7 +19,8 @@ STEPS = 10
 
 def page_href_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Ten-step power ranks of addresses over the href links of every page; sums to N."""
-    edges = href_edges(load(spark, folder, "pages"))
+    # The markup is searched once; everything below reads the links found in it.
+    edges = storage.stored(href_edges(load(spark, folder, "pages")), "page-links")
     numbered = edges.select(
         "src_address", "dst_address", label_id(F.col("src_address")).alias("src"), label_id(F.col("dst_address")).alias("dst")
     )

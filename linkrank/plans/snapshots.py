@@ -100,7 +100,7 @@ def pagerank_step(spark: SparkSession, folder: str) -> DataFrame:
     """One damped PageRank update of the December ranks, renormalised over the graph's vertices."""
     graph = crawl_graph(spark, folder)
     x = _vector(spark, folder, DECEMBER).join(graph.vertices.select("id"), "id", "left_semi")
-    return damped_step(graph, vectors.normalize(x))
+    return storage.stored(damped_step(graph, vectors.normalize(x)), "damped-step")  # while the graph is still prepared
 
 
 def compare_ranks(spark: SparkSession, folder: str) -> DataFrame:
