@@ -12,16 +12,20 @@ position, keeps its words; they are deleted in all later ones, within lines as w
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linkrank.llm.shared import by_sorting, row_key, spare_name, stored, text_or_empty
+from linkrank.llm.words import BYTE_CODES, IN_WORD, Texts, chunks, hashes, runs
 
 MIN_WORDS = 50
 _DOCUMENT = ["id", "text_hash"]
-_POSITION = (1 << 32) - 1  # bits of a packed word that hold its position
+_POSITION = np.uint64((1 << 32) - 1)  # bits of a packed word that hold its position
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -29,66 +33,82 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _word_hashes(text: Column) -> Column:
-    return F.transform(F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), F.lit(0)), lambda word: F.xxhash64(word))
+def _word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, and the number of the first word of each row, with the end at last."""
+    starts, ends = runs(IN_WORD[texts.data], texts.edges)
+    return hashes(texts.data, BYTE_CODES, starts, ends), texts.per_row(starts)
 
 
-def _smallest_ahead(packed: Column, width: int) -> Column:
-    """For each item, the smallest of the ``width`` items from there on; ``width`` is a power of two."""
-    if width == 1:
-        return packed
-    half = width // 2
-    return _once(
-        _smallest_ahead(packed, half),
-        lambda items: F.zip_with(items, F.slice(items, half + 1, F.size(items)), lambda one, other: F.least(one, other)),
-    )
+def _stretches(words: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    return hashes(words, None, low, high + 1).view(np.int64)
 
 
-def _anchors(hashes: Column, min_words: int) -> Column:
-    """The anchors of a text, as (low, high, fingerprint, content).
+def _anchor_rows(texts: Texts, min_words: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The row number of each anchor, and its columns ``low``, ``high``, ``fingerprint``, ``content``.
 
     The stretches of ``min_words`` words within the words ``low`` to ``high`` select the anchor;
     ``content`` is the hash of all these words.
     """
     width = 1 << max(0, (2 * min_words // 3).bit_length() - 1)
-    size = min_words - width + 1
-
-    def position(packed: Column) -> Column:
-        return packed.bitwiseAND(F.lit(_POSITION)).cast("int")
-
-    def begin(before: Column, packed: Column) -> Column:
-        """Where ``packed`` takes over: as it comes into reach, or as a smaller one falls behind."""
-        return F.when(packed < before, position(packed) - (width - 1)).when(packed > before, position(before) + 1)
-
-    def ranges(words: Column) -> Column:
-        packed = F.transform(words, lambda word, at: word.bitwiseAND(F.lit(~_POSITION)).bitwiseOR(at.cast("long")))
-        last = F.size(words) - min_words
-        return _once(
-            F.array_distinct(F.slice(_smallest_ahead(packed, width), 1, last + 1)),
-            lambda chosen: F.transform(
-                F.transform(
-                    chosen,
-                    lambda item, at: F.struct(
-                        position(item).alias("at"),
-                        F.coalesce(begin(F.get(chosen, at - 1), item), F.lit(0)).alias("low"),
-                        (F.coalesce(begin(item, F.get(chosen, at + 1)) - 1, last) + (min_words - 1)).alias("high"),
-                    ),
-                ),
-                lambda anchor: F.struct(
-                    anchor["low"].alias("low"),
-                    anchor["high"].alias("high"),
-                    F.xxhash64(F.slice(words, anchor["at"] + 1, size)).alias("fingerprint"),
-                    F.xxhash64(F.slice(words, anchor["low"] + 1, anchor["high"] - anchor["low"] + 1)).alias("content"),
-                ),
-            ),
-        )
-
-    return _once(hashes, lambda words: F.when(F.size(words) >= min_words, ranges(words)))
+    words, first = _word_hashes(texts)
+    row = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    place = np.arange(len(words), dtype=np.uint64)
+    smallest = (words & ~_POSITION) | place
+    for reach in (1 << k for k in range(width.bit_length() - 1)):
+        smallest = np.minimum(smallest[:-reach], smallest[reach:])
+
+    low = np.flatnonzero(first[row + 1] - place.astype(np.int64) >= min_words)
+    anchor = (smallest[low] & _POSITION).astype(np.int64)
+    changes = np.flatnonzero(np.diff(anchor, prepend=-1))
+    high = np.append(low[changes[1:] - 1], low[-1:]) + min_words - 1
+    low, anchor = low[changes], anchor[changes]
+    row = row[low]
+    return row, {
+        "low": (low - first[row]).astype(np.int32),
+        "high": (high - first[row]).astype(np.int32),
+        "fingerprint": _stretches(words, anchor, anchor + min_words - width),
+        "content": _stretches(words, low, high),
+    }
+
+
+def _window_rows(texts: Texts, anchors: pa.ListArray, min_words: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """Every stretch of ``min_words`` words around the anchors of each row, which are sorted; columns as above."""
+    words, first = _word_hashes(texts)
+    around = anchors.flatten()
+    low, high, fingerprint = (around.field(k).to_numpy(zero_copy_only=False) for k in range(3))
+    count = high - low + 2 - min_words
+    row = np.repeat(np.arange(len(anchors)), anchors.value_lengths().to_numpy()).repeat(count)
+    low = np.arange(count.sum()) + (low - (np.cumsum(count) - count)).repeat(count)
+    return row, {
+        "low": low.astype(np.int32),
+        "high": (low + min_words - 1).astype(np.int32),
+        "fingerprint": fingerprint.repeat(count),
+        "content": _stretches(words, low + first[row], low + first[row] + min_words - 1),
+    }
+
+
+def _places(texts: DataFrame, min_words: int) -> DataFrame:
+    """The anchors of whole texts or, where these come with ``anchors``, the stretches around them."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch.column("text")):
+                if "anchors" in batch.schema.names:
+                    anchors = batch.column("anchors").slice(part.first_row, len(part.edges) - 1)
+                    row, found = _window_rows(part, anchors, min_words)
+                else:
+                    row, found = _anchor_rows(part, min_words)
+                owner = pa.array(row + part.first_row)
+                yield pa.RecordBatch.from_pydict({name: batch.column(name).take(owner) for name in _DOCUMENT} | found)
+
+    found = "low int, high int, fingerprint bigint, content bigint"
+    schema = StructType(texts.select(*_DOCUMENT).schema.fields + StructType.fromDDL(found).fields)
+    return texts.mapInArrow(find, schema)
 
 
 def _shared_anchors(texts: DataFrame, min_words: int) -> DataFrame:
     """The anchors whose fingerprint stands in several places; ``varied`` if the words around it differ."""
-    anchors = stored(texts.select("key.*", F.inline(_anchors(_word_hashes(F.col("text")), min_words))), "anchors")
+    anchors = stored(_places(texts.select("key.*", "text"), min_words), "anchors")
     place = F.xxhash64(*_DOCUMENT, "low")
     shared = (
         anchors.groupBy("fingerprint")
@@ -109,30 +129,11 @@ def _windows(texts: DataFrame, anchors: DataFrame, min_words: int) -> DataFrame:
         .groupBy("fingerprint", "content")
         .agg(F.min(F.struct(*_DOCUMENT, "low", "high")).alias("first"))
         .groupBy("first.id", "first.text_hash")
-        .agg(F.collect_list(F.struct("first.low", "first.high", "fingerprint")).alias("anchors"))
+        .agg(F.sort_array(F.collect_list(F.struct("first.low", "first.high", "fingerprint"))).alias("anchors"))
         .select(F.struct(*_DOCUMENT).alias("key"), "anchors"),
         "varied-anchors",
     )
-
-    def stretches(words: Column) -> Column:
-        return F.flatten(
-            F.transform(
-                "anchors",
-                lambda anchor: F.transform(
-                    F.sequence(anchor["low"], anchor["high"] - (min_words - 1)),
-                    lambda low: F.struct(
-                        low.alias("low"),
-                        (low + (min_words - 1)).alias("high"),
-                        anchor["fingerprint"].alias("fingerprint"),
-                        F.xxhash64(F.slice(words, low + 1, min_words)).alias("content"),
-                    ),
-                ),
-            )
-        )
-
-    return texts.join(by_sorting(around), "key").select(
-        "key.*", F.inline(_once(_word_hashes(F.col("text")), stretches))
-    )
+    return _places(texts.join(by_sorting(around), "key").select("key.*", "text", "anchors"), min_words)
 
 
 def _deletions(windows: DataFrame, min_words: int) -> DataFrame:
@@ -228,7 +229,7 @@ def remove_repeated_runs(
     whatever white space is between them. Null texts stay null. Rows that agree in id and text are
     one document and are treated alike. A text that is wholly a repeat becomes empty.
     """
-    texts = docs.select(row_key(id_column, text_column).alias("key"), text_or_empty(text_column).alias("text"))
+    texts = docs.select(row_key(id_column, text_column).alias("key"), F.lower(text_or_empty(text_column)).alias("text"))
     anchors = _shared_anchors(texts, min_words)
     windows = stored(_windows(texts, anchors, min_words), "word-windows")
     runs = _merged(_deletions(anchors, min_words).union(_deletions(windows, min_words)))
