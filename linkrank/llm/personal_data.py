@@ -2,7 +2,8 @@
 
 Plain patterns find addresses, numbers and cards wherever they stand; these are the seeds. The two
 words before a seed form a lexical pattern; the text start or another identifier can stand for the
-first of them. Patterns and the identifiers they precede form a graph
+first of them. Secrets such as access tokens are a kind of their own: their seeds are values assigned to
+a name that says so. Patterns and the identifiers they precede form a graph
 that is scored in rounds: a pattern is trusted as far as its identifiers are, and an identifier as
 far as its patterns are. Patterns of high trust then mark identifiers that no plain pattern knows.
 """
@@ -22,8 +23,12 @@ PATTERNS = {
     "card": r"[0-9]++(?:[ -][0-9]++)*+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+# Secrets are long values with letters and digits; the name they are assigned to tells the seeds.
+_SECRET_NAME = r"(?:token|secret|passwo?r?d|apikey|[_ -]key)[\"']?\s{0,2}[:=]"
+_SECRET_VALUE = r"(?=[^0-9\s]{0,99}[0-9])(?=[^A-Za-z\s]{0,99}[A-Za-z])[A-Za-z0-9_./+-]{16,}+"
+SECRET = rf"(?i)(?<=[:=\s\"'])(?<={_SECRET_NAME}\s{{0,2}}[\"']?){_SECRET_VALUE}"
 # Quick tests that a text must pass to hold any match.
-NEEDS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9]", "token": "[0-9@]"}
+NEEDS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9]", "secret": f"(?i){_SECRET_NAME}", "token": "[0-9@]"}
 KINDS = list(PATTERNS)
 TOKEN = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
 _IP = r"^(0*(25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})(\.|$)){4}"
@@ -57,7 +62,7 @@ def _valid(kind: Column, match: Column) -> Column:
 def _places(facts: DataFrame) -> DataFrame:
     """Every match with its place in the text: row, kind, start, end, match, tail."""
     each = None
-    for kind in [*KINDS, "token"]:
+    for kind in [*KINDS, "secret", "token"]:
         part = facts.filter(F.col(kind).isNotNull()).select(
             "row", F.lit(kind).alias("kind"), F.posexplode(kind).alias("number", "item")
         )
@@ -136,27 +141,28 @@ def _discovered(tokens: DataFrame) -> DataFrame:
     core = F.regexp_extract("match", r"[\p{L}\p{N}@+](.*[\p{L}\p{N}])?", 0)
     start = F.col("start") + F.instr("match", core) - 1
     is_number = F.regexp_count("match", F.lit("[0-9]")) >= 4
+    is_secret = F.regexp_like(core, F.lit(f"^{_SECRET_VALUE}$"))
     is_address = F.regexp_like("match", F.lit(r"[\p{L}\p{N}]@[\p{L}\p{N}]"))
     return (
-        tokens.filter(F.col("seed").isNull() & (is_number | is_address))
+        tokens.filter(F.col("seed").isNull() & (is_number | is_address | is_secret))
         .join(_trusted_contexts(tokens), "context")
-        .filter(is_number | (F.col("kind") == "email"))
+        .filter(F.when(F.col("kind") == "secret", is_secret).otherwise(is_number | (F.col("kind") == "email")))
         .select("row", "kind", start.alias("start"), (start + F.length(core)).alias("end"))
     )
 
 
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per row of ``docs``: ``id``, ``seeds`` and ``learnt``, arrays of (kind, start, end).
+    """One row per row of ``docs``: ``id``, ``seeds``, ``learnt`` and ``secrets``, arrays of (kind, start, end).
 
     Places count characters from 0, ends are exclusive. Kinds are ordered as in PATTERNS, then by
     start. ``seeds`` are the matches of the plain patterns, leftmost first and without overlap per
-    kind; ``learnt`` the identifiers found by context. Null and empty texts have none; repeated
+    kind; ``learnt`` the identifiers found by context; ``secrets`` those of either origin. Null and empty texts have none; repeated
     rows each have their own.
     """
     text = text_or_empty(text_column)
     columns = [
         F.when(F.regexp_like(text, F.lit(NEEDS[kind])), _cut(text, pattern)).alias(kind)
-        for kind, pattern in [*PATTERNS.items(), ("token", TOKEN)]
+        for kind, pattern in [*PATTERNS.items(), ("secret", SECRET), ("token", TOKEN)]
     ]
     facts = stored(docs.select(F.col(f"`{id_column}`").alias("id"), *columns), "personal-data").withColumn(
         "row", F.monotonically_increasing_id()
@@ -175,8 +181,13 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
         items = F.sort_array(F.collect_list(F.when(which, span)))
         return F.transform(items, lambda item: F.struct(item["kind"].alias("kind"), item["start"].alias("start"), item["end"].alias("end")))
 
-    found = spans.groupBy("row").agg(gathered(F.col("seed")).alias("seeds"), gathered(~F.col("seed")).alias("learnt"))
+    secret = F.col("kind") == "secret"
+    found = spans.groupBy("row").agg(
+        gathered(F.col("seed") & ~secret).alias("seeds"),
+        gathered(~F.col("seed") & ~secret).alias("learnt"),
+        gathered(secret).alias("secrets"),
+    )
     none = F.array().cast("array<struct<kind:string,start:bigint,end:bigint>>")
     return facts.select("row", "id").join(found, "row", "left").select(
-        "id", F.coalesce("seeds", none).alias("seeds"), F.coalesce("learnt", none).alias("learnt")
+        "id", *[F.coalesce(name, none).alias(name) for name in ("seeds", "learnt", "secrets")]
     )
