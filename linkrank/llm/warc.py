@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime
 import hashlib
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -36,6 +37,14 @@ _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+def located(address: str) -> tuple[FileSystem, str]:
+    """The file system of an address that Spark can write to, and the path in it.
+
+    Spark's ``s3a`` and ``s3n`` are ``s3`` here.
+    """
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", address))
+
+
 def seek_table(frames: list[tuple[int, int]]) -> bytes:
     """The closing skippable frame: compressed and plain size of every frame, then the footer."""
     body = b"".join(struct.pack("<II", *sizes) for sizes in frames)
@@ -113,11 +122,12 @@ def write_bundles(
         F.col(f"`{url_column}`").cast("string").alias("url"),
         payload.alias("payload"),
         F.sha1(payload).alias("digest"),
+        F.sha2(payload, 256).alias("content"),
         F.octet_length(payload).cast("bigint").alias("size"),
     )
     originals = stored(
         rows.filter(F.col("size") >= LEAST_REVISIT)
-        .groupBy("digest", "size")
+        .groupBy("content")
         .agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
         .filter("copies > 1")
         .drop("copies"),
@@ -125,7 +135,7 @@ def write_bundles(
     )
     refers_to = F.when(F.col("page_id") != F.col("original"), F.col("original"))
     linked = (
-        rows.join(originals, ["digest", "size"], "left")
+        rows.join(originals, "content", "left")
         .withColumn("refers_to", refers_to)
         .withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")))
         .select("page_id", "url", "digest", "size", "refers_to", "payload")
@@ -133,7 +143,7 @@ def write_bundles(
     date = datetime.datetime.now(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(folder)
+        system, root = located(folder)
         system.create_dir(root)
         name = f"part-{uuid.uuid4().hex}.warc.zst"
         compressor = zstandard.ZstdCompressor(level=3)
@@ -174,7 +184,7 @@ def write_bundles(
 
 def read_record(entry: dict) -> dict:
     """The record that a row of the index points to, reading only its frame."""
-    system, path = FileSystem.from_uri(entry["bundle"])
+    system, path = located(entry["bundle"])
     with system.open_input_file(path) as file:
         file.seek(entry["frame_start"])
         frame = zstandard.ZstdDecompressor().decompress(file.read(entry["frame_size"]))
@@ -191,7 +201,7 @@ def read_bundles(index: DataFrame) -> DataFrame:
         schema = pa.schema([(name, types[kind]) for name, kind in map(str.split, RECORDS.split(", "))])
         for batch in batches:
             for bundle in batch.column(0).to_pylist():
-                system, path = FileSystem.from_uri(bundle)
+                system, path = located(bundle)
                 with system.open_input_file(path) as file:
                     table = read_seek_table(file)
                     file.seek(0)

@@ -30,6 +30,11 @@ def test_archives_give_back_every_page(spark):
     assert warc.read_record(entry)["payload"] == short.encode()
 
 
+def test_addresses_of_object_stores():
+    system, path = warc.located("s3a://bucket/pages/part.warc.zst?region=eu-west-1")
+    assert (system.type_name, path) == ("s3", "bucket/pages/part.warc.zst")
+
+
 def test_no_pages(spark):
     index = warc.write_bundles(spark.createDataFrame([], PAGES), new_run_folder(spark, "archive-test"))
     assert warc.read_bundles(index).count() == 0
