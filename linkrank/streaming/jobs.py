@@ -40,14 +40,14 @@ QUARANTINE_SCHEMA = StructType(
 def arriving(spark: SparkSession, folder: str, name: str, *, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the parquet files of table ``name`` arriving in ``folder``.
 
-    Files named ``<name>.parquet`` or ``<name>-*.parquet`` are picked up in arrival order.
+    ``<name>.parquet``, itself one file or a folder of them, and files named ``<name>-*.parquet`` are picked up in
+    arrival order.
     """
-    pattern = f"{name}{{.parquet,-*.parquet}}"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    paths = f"{folder.rstrip('/')}/{name}{{.parquet,-*.parquet}}"
+    reader = spark.readStream.schema(spark.read.parquet(paths).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(paths)
 
 
 def run_batches(stream: DataFrame, handler, checkpoint: str, mode: str) -> None:

@@ -201,3 +201,25 @@ def test_report_job_writes_ranks_in_parallel(spark, sf001, out_dir):
     assert dumps.power_vs_static_error_report_job(spark, sf001, *outs).count() == 6
     parts = [sum(name.startswith("part-") for name in os.listdir(out)) for out in outs[:3]]
     assert parts[0] > 1 and parts[1] > 1 and parts[2] == 1
+
+
+@pytest.fixture()
+def table_of_parts(spark):
+    """Writes rows as ``<name>.parquet``, a folder of several part files, and returns the folder that holds it."""
+    folder = tempfile.mkdtemp(prefix="linkrank-parts-")
+
+    def write(name, rows, schema):
+        spark.createDataFrame(rows, schema).repartition(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
+        return folder
+
+    return write
+
+
+CRAWLED = "src bigint, dst bigint, crawled_at timestamp"
+
+
+def test_daily_counts_of_a_table_in_parts(spark, table_of_parts):
+    days = [dt.datetime(2026, 5, 1, 12), dt.datetime(2026, 5, 2, 12)]
+    folder = table_of_parts("links", [(1, 2, days[0]), (1, 3, days[0]), (2, None, days[0]), (2, 1, days[1])], CRAWLED)
+    found = {tuple(row) for row in jobs.stream_daily_link_counts(spark, folder).collect()}
+    assert found == {(days[0].date(), 2, 1, 1), (days[1].date(), 1, 0, 1)}
