@@ -223,3 +223,9 @@ def test_daily_counts_of_a_table_in_parts(spark, table_of_parts):
     folder = table_of_parts("links", [(1, 2, days[0]), (1, 3, days[0]), (2, None, days[0]), (2, 1, days[1])], CRAWLED)
     found = {tuple(row) for row in jobs.stream_daily_link_counts(spark, folder).collect()}
     assert found == {(days[0].date(), 2, 1, 1), (days[1].date(), 1, 0, 1)}
+
+
+def test_edge_ingest_of_a_table_in_parts(spark, table_of_parts):
+    folder = table_of_parts("edge_text", DUMP, LINES)
+    found = sorted(tuple(row) for row in jobs.stream_edge_text_ingest(spark, folder).collect())
+    assert found == [("a.tsv", 2, 0, 1), ("a.tsv", 3, 0, 1), ("a.tsv", 4, 0, 2), ("a.tsv", 8, 3, 4), ("a.tsv", 11, 7, -8)]
