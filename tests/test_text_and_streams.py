@@ -229,3 +229,9 @@ def test_edge_ingest_of_a_table_in_parts(spark, table_of_parts):
     folder = table_of_parts("edge_text", DUMP, LINES)
     found = sorted(tuple(row) for row in jobs.stream_edge_text_ingest(spark, folder).collect())
     assert found == [("a.tsv", 2, 0, 1), ("a.tsv", 3, 0, 1), ("a.tsv", 4, 0, 2), ("a.tsv", 8, 3, 4), ("a.tsv", 11, 7, -8)]
+
+
+def test_out_degrees_of_a_table_in_parts(spark, table_of_parts):
+    day = dt.datetime(2026, 5, 1)
+    folder = table_of_parts("links", [(1, 2, day), (1, 2, day), (2, None, day), (3, 1, day)], CRAWLED)
+    assert {tuple(row) for row in jobs.stream_out_degrees(spark, folder).collect()} == {(1, 2), (3, 1)}
