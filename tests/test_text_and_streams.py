@@ -235,3 +235,10 @@ def test_out_degrees_of_a_table_in_parts(spark, table_of_parts):
     day = dt.datetime(2026, 5, 1)
     folder = table_of_parts("links", [(1, 2, day), (1, 2, day), (2, None, day), (3, 1, day)], CRAWLED)
     assert {tuple(row) for row in jobs.stream_out_degrees(spark, folder).collect()} == {(1, 2), (3, 1)}
+
+
+def test_silent_hosts_of_a_table_in_parts(spark, table_of_parts):
+    first, later = dt.datetime(2026, 5, 1), dt.datetime(2026, 5, 9)
+    table_of_parts("vertex_info", [(1, "a"), (2, "b")], "vertex_id bigint, host string")
+    folder = table_of_parts("links", [(1, 2, first), (2, 1, first), (1, 2, later)], CRAWLED)
+    assert {tuple(row) for row in silences.stream_silent_hosts(spark, folder).collect()} == {("a", first, later), ("b", first, None)}
