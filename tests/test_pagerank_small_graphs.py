@@ -7,6 +7,7 @@ from linkrank.functions.metrics import six_errors
 from linkrank.operators.dynamic import pagerank_until_tolerance
 from linkrank.operators.layout import LinkGraph
 from linkrank.operators.pagerank import POWER, STATIC, iterate_ranks, pagerank_step
+from linkrank.operators.walks import walk_layout
 
 GRAPHS = {
     "no_dangler": [(0, 1), (0, 2), (0, 3), (1, 2), (2, 0), (3, 0), (3, 2)],
@@ -146,3 +147,14 @@ def test_dynamic_variant_approaches_the_fixed_point(spark):
 def test_empty_graph_gives_no_ranks(spark):
     graph = LinkGraph.build(spark.createDataFrame([], "src bigint, dst bigint"))
     assert iterate_ranks(graph, POWER, steps=3).ranks.count() == 0
+
+
+def test_small_graphs_have_few_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        graph = LinkGraph.build(edges_of(spark, "no_dangler"))
+        slots = walk_layout(graph).slots
+        assert [table.rdd.getNumPartitions() for table in (graph.pairs, graph.vertices, slots)] == [1, 1, 1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
