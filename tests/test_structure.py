@@ -70,6 +70,12 @@ def test_core_numbers_equal_peeling(edges, rows, no_edges):
     assert density.core_numbers(no_edges).count() == 0
 
 
+def test_only_vertices_that_can_fall_are_counted_anew(spark):
+    links = spark.createDataFrame([(1, 2), (1, 3), (1, 4), (1, 5)], "id bigint, other bigint")
+    state = spark.createDataFrame([(1, 2, 4), (2, 2, 2), (3, 3, 3), (4, 4, 4), (5, 5, 5)], "id bigint, core bigint, before bigint")
+    assert sorted(row.id for row in density._to_recount(links, state).collect()) == [3, 4]
+
+
 def test_triangle_counts(edges, rows, no_edges):
     near = neighbours(rows)
     expected = {v: sum(b in near[a] for a in others for b in others) // 2 for v, others in near.items()}
