@@ -6,10 +6,13 @@ so the number of jobs follows the longest shortest path, never the number of ver
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank import storage
+from linkrank.operators.layout import Trails
 
 
 def _ends(edges: DataFrame) -> DataFrame:
@@ -17,12 +20,17 @@ def _ends(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
 
 
+def _shuffled(ids: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the graph, so that it is never sent to the driver for a broadcast."""
+    return ids.hint("shuffle_hash")
+
+
 def _reversed(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
 
 
-def reached(start: DataFrame, edges: DataFrame) -> DataFrame:
-    """Ids that a path of ``edges`` (src, dst) leads to from any ``start`` (id), those included."""
+def reached(start: DataFrame, *trails: Trails) -> DataFrame:
+    """Ids that a path along any of the ``trails`` leads to from any ``start`` (id), those included."""
     spark = start.sparkSession
     folder = storage.new_run_folder(spark, "reached")
     found, step = start.select("id").distinct(), 0
@@ -33,22 +41,26 @@ def reached(start: DataFrame, edges: DataFrame) -> DataFrame:
         seen = spark.read.schema("id bigint").parquet(folder).select("id")
         if frontier.isEmpty():
             return seen
-        ahead = edges.join(frontier, F.col("src") == F.col("id"), "left_semi").select(F.col("dst").alias("id")).distinct()
-        found, step = ahead.join(seen, "id", "left_anti"), step + 1
+        ends = [way.follow(frontier).select(F.col("dst").alias("id")) for way in trails]
+        ahead = functools.reduce(DataFrame.union, ends).distinct()
+        found, step = ahead.join(_shuffled(seen), "id", "left_anti"), step + 1
 
 
 def smallest_origins(edges: DataFrame) -> DataFrame:
     """(id, origin) for every endpoint: the smallest id that reaches it."""
-    state = _ends(edges).select("id", F.col("id").alias("origin"))
+    trails = Trails(edges)
+    moved = state = storage.stored(_ends(edges).select("id", F.col("id").alias("origin")), "origins")
     while True:
-        state = storage.stored(state, "origins")
-        offered = edges.join(state, F.col("src") == F.col("id")).groupBy("dst").agg(F.min("origin").alias("offered"))
+        # Only an origin that moved in the last step can move others.
+        offered = trails.follow(moved).groupBy(F.col("dst").alias("id")).agg(F.min("origin").alias("offered"))
         moved = storage.stored(
-            state.join(offered, F.col("id") == F.col("dst")).filter("offered < origin").select("id", "offered"), "moved-origins"
+            state.join(_shuffled(offered), "id").filter("offered < origin").select("id", F.col("offered").alias("origin")), "moved-origins"
         )
         if moved.isEmpty():
+            trails.release()
             return state
-        state = state.join(moved, "id", "left").select("id", F.coalesce("offered", "origin").alias("origin"))
+        news = _shuffled(moved.withColumnRenamed("origin", "offered"))
+        state = storage.stored(state.join(news, "id", "left").select("id", F.coalesce("offered", "origin").alias("origin")), "origins")
 
 
 def _without_loose_ends(edges: DataFrame) -> DataFrame:
@@ -57,7 +69,8 @@ def _without_loose_ends(edges: DataFrame) -> DataFrame:
     while True:
         entered = edges.select(F.col("dst").alias("src")).distinct()
         left = edges.select(F.col("src").alias("dst")).distinct()
-        edges = storage.stored(edges.join(entered, "src", "left_semi").join(left, "dst", "left_semi").select("src", "dst"), "cycles")
+        kept = edges.join(_shuffled(entered), "src", "left_semi").join(_shuffled(left), "dst", "left_semi")
+        edges = storage.stored(kept.select("src", "dst"), "cycles")
         before, count = count, edges.count()
         if count * 10 >= before * 9:
             return edges
@@ -80,17 +93,17 @@ def largest_core(edges: DataFrame) -> DataFrame:
         origins = smallest_origins(rest)
         source, target = (origins.select(F.col("id").alias(end), F.col("origin").alias(f"{end}_origin")) for end in ("src", "dst"))
         inside = storage.stored(
-            rest.join(source, "src").join(target, "dst").filter("src_origin = dst_origin").select("src", "dst"), "regions"
-        )
-        members = storage.stored(
-            reached(origins.filter("id = origin"), _reversed(inside)).join(origins, "id"), "connected-sets"
+            rest.join(_shuffled(source), "src").join(_shuffled(target), "dst").filter("src_origin = dst_origin").select("src", "dst"), "regions"
         )
+        back = Trails(_reversed(inside))
+        members = storage.stored(reached(origins.filter("id = origin"), back).join(_shuffled(origins), "id"), "connected-sets")
+        back.release()
         sizes = members.groupBy("origin").agg(F.count("*").alias("size"))
         top = sizes.orderBy(F.desc("size"), "origin").first()
         if top["size"] > best_size or (top["size"] == best_size > 1 and top["origin"] < best_id):
             best_size, best_id = top["size"], top["origin"]
             best = members.filter(F.col("origin") == best_id).select("id")
-        known = members.select("id")
+        known = _shuffled(members.select("id"))
         rest = inside.join(known, F.col("src") == F.col("id"), "left_anti").join(known, F.col("dst") == F.col("id"), "left_anti")
 
 
@@ -102,13 +115,16 @@ def bow_tie_parts(edges: DataFrame) -> DataFrame:
     """
     edges = storage.stored(edges.select("src", "dst").distinct(), "distinct-edges")
     core = storage.stored(largest_core(edges), "core")
+    ahead, back = Trails(edges), Trails(_reversed(edges))
     found = {
         "any": _ends(edges),
         "core": core,
-        "in": reached(core, _reversed(edges)),
-        "out": reached(core, edges),
-        "tendril": reached(core, edges.union(_reversed(edges))),
+        "in": reached(core, back),
+        "out": reached(core, ahead),
+        "tendril": reached(core, ahead, back),
     }
+    ahead.release()
+    back.release()
     tagged = None
     for tag, ids in found.items():
         rows = ids.select("id", F.lit(tag).alias("tag"))

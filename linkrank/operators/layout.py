@@ -41,6 +41,32 @@ def place(target: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(target), 33)
 
 
+# Parts over which the edges of each source are spread for a search.
+SPREAD = 4
+
+
+class Trails:
+    """Edges (src, dst and others) kept in place for a search, whose steps then only shuffle what they send.
+
+    The edges of a source lie in SPREAD parts, so those of a hub are never all in one task. Nothing that
+    grows with the graph is broadcast: that would pass it through the driver at every step.
+    """
+
+    def __init__(self, edges: DataFrame):
+        most = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        nparts = min(most, 1 + edges.count() // PAIRS_PER_PARTITION)
+        part = F.pmod(F.xxhash64("dst"), F.lit(SPREAD)).cast("int")
+        self.edges = edges.withColumn("part", part).repartition(nparts, "src", "part").persist(StorageLevel.MEMORY_AND_DISK)
+
+    def follow(self, rows: DataFrame) -> DataFrame:
+        """Every row of ``rows`` (id and others) once per edge that leaves its ``id``, which becomes ``src``."""
+        parts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
+        return self.edges.join(rows.withColumnRenamed("id", "src").withColumn("part", parts).hint("shuffle_hash"), ["src", "part"])
+
+    def release(self) -> None:
+        self.edges.unpersist()
+
+
 def release_with(owner: object, *tables: DataFrame) -> None:
     """Drop persisted tables once nothing refers to ``owner``; readers left then recompute them."""
     for table in tables:

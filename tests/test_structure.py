@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from linkrank.operators import density, distances, endorsement, neighbourhoods
+from linkrank.operators import bow_tie, density, distances, endorsement, neighbourhoods
 
 
 @pytest.fixture(scope="module")
@@ -121,3 +121,11 @@ def test_seed_distances_equal_dijkstra(spark, rows, no_edges):
     assert {(row.topic, row.id): row.distance for row in found} == pytest.approx(expected)
     assert len(found) == len(expected)
     assert distances.seed_distances(spark.createDataFrame([], schema), start).count() == 5
+
+
+def test_searches_broadcast_no_table(spark, edges):
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")  # any broadcast now fails
+    try:
+        assert bow_tie.bow_tie_parts(edges).count() == 74
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
