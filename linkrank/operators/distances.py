@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkrank import storage
 from linkrank.operators.iterate import StepStore
+from linkrank.operators.layout import Trails
 
 
 def seed_distances(edges: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -19,6 +20,7 @@ def seed_distances(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     edges = storage.stored(edges.filter("src != dst").groupBy("src", "dst").agg(F.min("length").alias("length")), "lengths")
     width = edges.agg(F.avg("length")).first()[0] or 1.0
+    trails = Trails(edges)
     store = StepStore(spark, storage.new_run_folder(spark, "distances"))
     waiting = {"nearest": F.min(F.when(F.col("open"), F.col("distance")))}
     state, seen = store.save(
@@ -28,8 +30,8 @@ def seed_distances(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     while seen["nearest"] is not None:
         step += 1
         sends = F.col("open") & (F.col("distance") <= F.lit(seen["nearest"] + width))
-        sent = state.filter(sends).select("topic", F.col("id").alias("src"), "distance").join(edges, "src")
-        offers = sent.groupBy("topic", F.col("dst").alias("id")).agg(F.min(F.col("distance") + F.col("length")).alias("offer"))
+        sent = state.filter(sends).select("topic", "id", "distance")
+        offers = trails.follow(sent).groupBy("topic", F.col("dst").alias("id")).agg(F.min(F.col("distance") + F.col("length")).alias("offer"))
         shorter = F.col("offer").isNotNull() & (F.col("distance").isNull() | (F.col("offer") < F.col("distance")))
         joined = state.withColumn("open", F.col("open") & ~sends).join(offers, ["topic", "id"], "full_outer")
         state, seen = store.save(
@@ -43,4 +45,5 @@ def seed_distances(edges: DataFrame, seeds: DataFrame) -> DataFrame:
             waiting,
         )
         store.discard(step - 1)
+    trails.release()
     return state.select("topic", "id", "distance")

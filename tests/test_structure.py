@@ -127,5 +127,8 @@ def test_searches_broadcast_no_table(spark, edges):
     spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")  # any broadcast now fails
     try:
         assert bow_tie.bow_tie_parts(edges).count() == 74
+        seeds = spark.createDataFrame([("a", 100)], "topic string, id bigint")
+        lengths = edges.selectExpr("src", "dst", "1D AS length")
+        assert distances.seed_distances(lengths, seeds).count() == 13
     finally:
         spark.conf.unset("spark.sql.maxBroadcastTableSize")
