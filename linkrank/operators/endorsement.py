@@ -16,10 +16,12 @@ from linkrank.operators.layout import LinkGraph
 
 def _passed_on(graph: LinkGraph, vector: DataFrame, scale: float) -> DataFrame:
     """(id, value): for every vertex of ``graph``, the sum of ``vector`` over the edges that arrive at it, over ``scale``."""
-    sent = vector.join(graph.vertices.filter("out_degree > 0").select("id", "fanout"), "id").select(
+    # Held in hash tables, the vectors meet the prepared tables without sorting these at every step.
+    sent = graph.vertices.filter("out_degree > 0").select("id", "fanout").join(vector.hint("shuffle_hash"), "id").select(
         F.col("id").alias("src"), (F.col("value") / scale).alias("value"), F.explode(F.sequence(F.lit(0), F.col("fanout") - 1)).alias("part")
     )
-    arrived = sent.join(graph.pairs, ["src", "part"]).groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("value") * F.col("mult")).alias("value"))
+    moved = graph.pairs.join(sent.hint("shuffle_hash"), ["src", "part"])
+    arrived = moved.groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("value") * F.col("mult")).alias("value")).hint("shuffle_hash")
     return graph.vertices.select("id").join(arrived, "id", "left").select("id", F.coalesce("value", F.lit(0.0)).alias("value"))
 
 

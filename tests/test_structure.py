@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from linkrank.operators import bow_tie, density, distances, endorsement, neighbourhoods
+from linkrank.operators.layout import LinkGraph
 
 
 @pytest.fixture(scope="module")
@@ -123,12 +124,25 @@ def test_seed_distances_equal_dijkstra(spark, rows, no_edges):
     assert distances.seed_distances(spark.createDataFrame([], schema), start).count() == 5
 
 
-def test_searches_broadcast_no_table(spark, edges):
+@pytest.fixture(scope="module")
+def graph(edges):
+    return LinkGraph.build(edges)
+
+
+@pytest.fixture()
+def no_broadcasts(spark):
     spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")  # any broadcast now fails
-    try:
-        assert bow_tie.bow_tie_parts(edges).count() == 74
-        seeds = spark.createDataFrame([("a", 100)], "topic string, id bigint")
-        lengths = edges.selectExpr("src", "dst", "1D AS length")
-        assert distances.seed_distances(lengths, seeds).count() == 13
-    finally:
-        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    yield
+    spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
+def test_searches_broadcast_no_table(spark, edges, no_broadcasts):
+    assert bow_tie.bow_tie_parts(edges).count() == 74
+    seeds = spark.createDataFrame([("a", 100)], "topic string, id bigint")
+    lengths = edges.selectExpr("src", "dst", "1D AS length")
+    assert distances.seed_distances(lengths, seeds).count() == 13
+
+
+def test_scores_broadcast_no_table(graph, no_broadcasts):
+    ones = graph.vertices.selectExpr("id", "1D AS value")
+    assert endorsement._passed_on(graph, ones, 1.0).agg({"value": "sum"}).first()[0] == graph.edges
