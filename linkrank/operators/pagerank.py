@@ -42,37 +42,39 @@ def check_damping(damping: float, *, strict: bool = False) -> float:
     return damping
 
 
-def outflow(
-    graph: LinkGraph, state: DataFrame, value: str = "value", where: Column | None = None, by: Sequence[str] = ()
-) -> DataFrame:
-    """``inflow(v) = sum_{u->v} x(u)/d(u)`` for the vector ``x`` in column ``value`` of ``state``.
+def outflows(graph: LinkGraph, state: DataFrame, values: Sequence[str], where: Column | None = None) -> DataFrame:
+    """``inflow(v) = sum_{u->v} x(u)/d(u)`` for each vector ``x`` in the columns ``values`` of ``state``, under its name.
 
     Only vertices with out-edges send; a hot source is replicated once per sub-key of the pair
-    table. Vertices that receive nothing are absent. With ``by``, each group of these columns is a vector.
+    table. Vertices that receive nothing are absent. Several vectors take one pass over the edges.
     """
     senders = state.where(F.col("out_degree") > 0)
     if where is not None:
         senders = senders.where(where)
     shares = senders.select(
-        *by,
         F.col("id").alias("src"),
-        (F.col(value) / F.col("out_degree")).alias("share"),
+        *[(F.col(value) / F.col("out_degree")).alias(value) for value in values],
         F.explode(F.sequence(F.lit(0), F.col("fanout") - 1)).alias("part"),
     )
-    if not by:
-        # A key has one share then. Held in a hash table, the shares meet the pairs without sorting these at every step.
-        shares = shares.hint("shuffle_hash")
+    # Held in a hash table, the shares meet the pairs without sorting these at every step.
     return (
-        shares.join(graph.pairs, ["src", "part"])
-        .groupBy(*by, "dst")
-        .agg(F.sum(F.col("share") * F.col("mult")).alias("inflow"))
+        shares.hint("shuffle_hash")
+        .join(graph.pairs, ["src", "part"])
+        .groupBy("dst")
+        .agg(*[F.sum(F.col(value) * F.col("mult")).alias(value) for value in values])
     )
 
 
-def _with_inflow(base: DataFrame, inflow: DataFrame) -> DataFrame:
+def outflow(graph: LinkGraph, state: DataFrame, value: str = "value", where: Column | None = None) -> DataFrame:
+    """The in-flow (dst, inflow) of the one vector in column ``value`` of ``state``."""
+    return outflows(graph, state, [value], where).withColumnRenamed(value, "inflow")
+
+
+def with_inflow(base: DataFrame, inflow: DataFrame) -> DataFrame:
     """``base`` (one row per vertex) left-joined with the in-flow; vertices without any get 0."""
     joined = base.join(inflow.hint("shuffle_hash"), base["id"] == inflow["dst"], "left")
-    return joined.withColumn("inflow", F.coalesce(F.col("inflow"), F.lit(0.0))).drop("dst")
+    received = {name: F.coalesce(F.col(name), F.lit(0.0)) for name in inflow.columns if name != "dst"}
+    return joined.withColumns(received).drop("dst")
 
 
 def dangling_mass(ranks: DataFrame, dangling: DataFrame) -> DataFrame:
@@ -95,7 +97,7 @@ def pagerank_step(graph: LinkGraph, x: DataFrame, damping: float = DAMPING) -> D
     )
     d = state.where(F.col("out_degree") == 0).agg(F.coalesce(F.sum("value"), F.lit(0.0))).first()[0]
     teleport = (damping * float(d) + 1.0 - damping) / graph.n
-    nxt = _with_inflow(graph.vertices, outflow(graph, state))
+    nxt = with_inflow(graph.vertices, outflow(graph, state))
     return nxt.select("id", (F.lit(damping) * F.col("inflow") + F.lit(teleport)).alias("value"))
 
 
@@ -200,11 +202,11 @@ def iterate_ranks(
             teleport = 1.0
         for _ in range(ahead - 1):
             value = F.lit(damping) * F.col("inflow") + F.lit(teleport)
-            state = _with_inflow(graph.vertices, outflow(graph, state)).select(
+            state = with_inflow(graph.vertices, outflow(graph, state)).select(
                 "id", "out_degree", "fanout", value.alias("value")
             )
         base = state if track_change else graph.vertices
-        joined = _with_inflow(base, outflow(graph, state))
+        joined = with_inflow(base, outflow(graph, state))
         old = [F.col("value").alias("old_value")] if track_change else []
         frame = joined.select(
             "id",
@@ -289,8 +291,8 @@ def settled_ranks(
         job += 1
         before = state.withColumnRenamed("value", "before")
         for _ in range(steps_per_job - 1):
-            state = _with_inflow(graph.vertices, outflow(graph, state)).select(*columns, visits)
-        frame = _with_inflow(before, outflow(graph, state)).select(*columns, visits, "before")
+            state = with_inflow(graph.vertices, outflow(graph, state)).select(*columns, visits)
+        frame = with_inflow(before, outflow(graph, state)).select(*columns, visits, "before")
         metrics = {"moved": F.max(F.abs(F.col("value") / F.col("before") - 1)), "total": F.sum("value")}
         state, seen = store.save(frame, job, metrics, STATE_COLUMNS)
         store.discard(job - 1)

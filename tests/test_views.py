@@ -4,7 +4,9 @@ import random
 
 import pytest
 
+from linkrank.operators import topics
 from linkrank.operators.bow_tie import bow_tie_parts
+from linkrank.operators.iterate import StepStore
 from linkrank.operators.layout import LinkGraph
 from linkrank.operators.pagerank import settled_ranks
 from linkrank.operators.topics import topic_ranks
@@ -39,6 +41,17 @@ def test_topics_start_at_their_own_seeds(spark):
     assert len(rows) == 12 and found["b", 1] == 0
 
 
+def test_topics_share_the_pass_over_the_edges(spark, monkeypatch):
+    saved, save = [], StepStore.save
+    monkeypatch.setattr(StepStore, "save", lambda self, df, *rest: saved.append(df.count()) or save(self, df, *rest))
+    monkeypatch.setattr(topics, "AT_ONCE", 3)
+    graph = LinkGraph.build(spark.createDataFrame(LINKS, PAIRS))
+    seeds = [(f"topic {v}", v) for v in range(1, 5)]
+    found = {(r.topic, r.id): r.value for r in topic_ranks(graph, spark.createDataFrame(seeds, "topic string, id bigint")).collect()}
+    assert found == pytest.approx({(t, v): r for t, seed in seeds for v, r in plain_ranks(LINKS, 10, {seed: 1.0}).items()})
+    assert set(saved) == {graph.n}
+
+
 def plain_parts(edges):
     ids = sorted({v for edge in edges for v in edge})
 
