@@ -257,6 +257,35 @@ def iterate_ranks(
     return RankRun(final, step, folder, trace, method, n, totals, store)
 
 
+def power_and_static(graph: LinkGraph, steps: int = 10, damping: float = DAMPING) -> tuple[DataFrame, DataFrame]:
+    """Power ranks and static ranks (id, value) of one graph, both summing to N.
+
+    They are those of two runs of ``iterate_ranks``, but each step moves both vectors over the edges at once.
+    """
+    damping = check_damping(damping, strict=True)
+    spark = graph.vertices.sparkSession
+    if graph.n == 0:
+        empty = spark.createDataFrame([], "id bigint, value double")
+        return empty, empty
+    store = StepStore(spark, storage.new_run_folder(spark, "power-and-static-ranks"))
+    state = graph.vertices.withColumns({POWER: F.lit(1.0 / graph.n), STATIC: F.lit(1.0)})
+    dangling, total = graph.dangling / graph.n, float(graph.n)
+    metrics = {
+        "dangling": F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col(POWER))), F.lit(0.0)),
+        "total": F.sum(STATIC),
+    }
+    for step in range(1, steps + 1):
+        teleport = {POWER: (damping * dangling + 1.0 - damping) / graph.n, STATIC: 1.0 - damping}
+        moved = {name: F.lit(damping) * F.col(name) + F.lit(added) for name, added in teleport.items()}
+        frame = with_inflow(graph.vertices, outflows(graph, state, [POWER, STATIC])).withColumns(moved)
+        state, seen = store.save(frame, step, metrics)
+        store.discard(step - 1)
+        dangling, total = float(seen["dangling"]), float(seen["total"])
+    scales = {POWER: float(graph.n), STATIC: graph.n / total}
+    power, static = (state.select("id", (F.col(name) * F.lit(by)).alias("value")) for name, by in scales.items())
+    return power, static
+
+
 def settled_ranks(
     graph: LinkGraph,
     start: DataFrame | None = None,

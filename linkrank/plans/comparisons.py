@@ -12,23 +12,15 @@ from pyspark.sql import functions as F
 
 from linkrank import storage
 from linkrank.functions.metrics import six_errors
-from linkrank.operators.layout import LinkGraph
-from linkrank.operators.pagerank import POWER, STATIC, iterate_ranks
+from linkrank.operators.pagerank import POWER, STATIC, iterate_ranks, power_and_static
 from linkrank.plans.crawl import STEPS, crawl_graph
 from linkrank.plans.sql_text import compare_sql, gap_by_step_sql, ranks_sql
 from linkrank.sources.text_io import read_pair_lines, write_pair_lines
 
 
-def power_and_static(graph: LinkGraph, steps: int = STEPS) -> tuple[DataFrame, DataFrame]:
-    """Power ranks ``a`` and static ranks ``b`` of one graph, both summing to N."""
-    a = iterate_ranks(graph, POWER, steps=steps).ranks
-    b = iterate_ranks(graph, STATIC, steps=steps).ranks
-    return a, b
-
-
 def compare_methods(spark: SparkSession, folder: str) -> DataFrame:
     """Six errors between ten-step power and static PageRank of the crawl graph."""
-    a, b = power_and_static(crawl_graph(spark, folder))
+    a, b = power_and_static(crawl_graph(spark, folder), STEPS)
     return six_errors(a, b)
 
 

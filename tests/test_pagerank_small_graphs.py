@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.metrics import six_errors
 from linkrank.operators.dynamic import pagerank_until_tolerance
+from linkrank.operators.iterate import StepStore
 from linkrank.operators.layout import LinkGraph
-from linkrank.operators.pagerank import POWER, STATIC, iterate_ranks, pagerank_step
+from linkrank.operators.pagerank import POWER, STATIC, iterate_ranks, pagerank_step, power_and_static
 from linkrank.operators.walks import walk_layout
 
 GRAPHS = {
@@ -67,6 +68,15 @@ def test_split_sources_give_the_same_ranks(spark, name):
         assert a == pytest.approx(b, abs=1e-12)
 
 
+def test_two_rankings_share_their_steps(spark, monkeypatch):
+    graph = LinkGraph.build(spark.createDataFrame(GRAPHS["two_danglers"], "src bigint, dst bigint"))
+    expected = [dict(iterate_ranks(graph, method, steps=4).ranks.collect()) for method in (POWER, STATIC)]
+    steps, save = [], StepStore.save
+    monkeypatch.setattr(StepStore, "save", lambda self, df, step, *rest: steps.append(step) or save(self, df, step, *rest))
+    assert [dict(ranks.collect()) for ranks in power_and_static(graph, 4)] == [pytest.approx(ranks) for ranks in expected]
+    assert steps == [1, 2, 3, 4]
+
+
 def test_zero_steps_give_one_everywhere(spark):
     graph = LinkGraph.build(edges_of(spark, "one_dangler"))
     assert values(iterate_ranks(graph, POWER, steps=0).ranks) == [1.0, 1.0, 1.0, 1.0]
