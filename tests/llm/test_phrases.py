@@ -58,3 +58,11 @@ def test_collocations_against_plain_counting(spark, odd_rows, no_docs, monkeypat
     assert len(expected) > 50
     if least == 30:
         assert phrases.collocations(no_docs).count() == 0
+
+
+def test_windows_are_dealt_out_by_their_first_two_words(spark, odd_rows):
+    """So all longer prefixes are added up where the windows are, and whole windows are shuffled only once."""
+    counts = phrases.phrase_counts(spark.createDataFrame(odd_rows, SCHEMA), "text", "lang", 1)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert any("word_2" in line for line in dealt) and not any("word_3" in line for line in dealt)
